@@ -36,3 +36,15 @@ def level_key(level: Column | str = "level") -> Column:
     return F.when(level.isNull() | (level == ""), F.lit("")).otherwise(
         F.concat(F.lit("level-"), _strip_first_label(level))
     )
+
+
+# DuckDB forms of the two columns, used by the reference SQL of the jobs.
+# DuckDB's regexp_replace without the 'g' option replaces the first match only.
+LEVEL_NUM_SQL = (
+    "coalesce(try_cast(regexp_extract(regexp_replace({c}, 'LEVEL-', ''), "
+    "'^" + WHITESPACE_CLASS + "*([+-]?[0-9]+)', 1) AS BIGINT), 0)"
+)
+LEVEL_KEY_SQL = (
+    "CASE WHEN {c} IS NULL OR {c} = '' THEN '' "
+    "ELSE 'level-' || regexp_replace({c}, 'LEVEL-', '') END"
+)

@@ -66,3 +66,29 @@ def text_match(
 
     tag_hit = F.coalesce(F.exists(_col(tags), lambda t: F.lower(t).contains(q)), F.lit(False))
     return hit(_col(title)) | hit(_col(summary)) | tag_hit | hit(_col(body))
+
+
+# DuckDB forms of the helpers above, used by the reference SQL of the jobs.
+ESCAPE_SQL = (
+    "replace(replace(replace(replace(coalesce({c}, ''), '&', '&amp;'), '<', '&lt;'), "
+    "'>', '&gt;'), chr(160), '&nbsp;')"
+)
+HASHTAGS_SQL = "list_transform(coalesce({c}, []::VARCHAR[]), lambda t: '#' || coalesce(t, ''))"
+# DuckDB's lower() maps one character to one character; Spark applies the full
+# mapping, where dotted capital I becomes i plus a combining dot and a capital
+# sigma ending a word becomes a final sigma.  The SQL spells out those two cases.
+FULL_LOWER_SQL = (
+    "lower(regexp_replace(replace({c}, '\u0130', 'i\u0307'), "
+    "'(\\p{L})\u03a3(\\P{L}|$)', '\\1\u03c2\\2', 'g'))"
+)
+NORMALIZE_SQL = FULL_LOWER_SQL.replace(
+    "{c}",
+    "regexp_replace({c}, '^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$', '', 'g')",
+)
+MATCH_SQL = (
+    "(coalesce(contains(" + FULL_LOWER_SQL.replace("{c}", "title") + ", {q}), false)"
+    " OR coalesce(contains(" + FULL_LOWER_SQL.replace("{c}", "summary") + ", {q}), false)"
+    " OR coalesce(list_bool_or(list_transform(tags, lambda t: contains("
+    + FULL_LOWER_SQL.replace("{c}", "t") + ", {q}))), false)"
+    " OR coalesce(contains(" + FULL_LOWER_SQL.replace("{c}", "body") + ", {q}), false))"
+)
