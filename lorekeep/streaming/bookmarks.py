@@ -38,6 +38,8 @@ def read_toggle_stream(spark: SparkSession, path: str, files_per_batch: int | No
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
+    # Deliveries may land in nested folders (for example one per day).
+    reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
 
 

@@ -1,0 +1,35 @@
+"""Every job with reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+
+import os
+
+import pytest
+
+import sqlcheck
+from lorekeep.plans import jobs, queries
+from lorekeep.plans.reference_sql import REFERENCE_SQL
+from lorekeep.streaming import jobs as stream_jobs
+
+
+def job(name):
+    for module in (queries, jobs, stream_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    return sqlcheck.duck(folder)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, folder, con, name):
+    got = sqlcheck.spark_rows(job(name)(spark, folder))
+    expected = sqlcheck.duck_rows(con, REFERENCE_SQL[name])
+    problem = sqlcheck.diff(got, expected)
+    assert problem is None, problem
