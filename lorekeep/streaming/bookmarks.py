@@ -1,36 +1,35 @@
 """Bookmark state kept current from a stream of toggle clicks.
 
-One stateful operator (``applyInPandasWithState``) is keyed by the pair
-``(user_id, record_id)``.  Its state is the sorted list of distinct seqs of the
-pair, so redelivered clicks (same ``user_id`` and ``seq``) are recognised in
-any later batch, and the order of application is seq order, not arrival order.
-When a batch brings new clicks for a pair, the operator emits either the pair's
-new count and last seq (with the change in its on/off state) or the states of
-every click from the earliest new one onward, which corrects clicks that a
-late arrival re-numbered.
-
-Sinks write each micro-batch to its own ``batch_id=<n>`` folder with overwrite,
-so a batch replayed after a restart replaces its own output and nothing is
-counted twice.  Readers take the newest row per key.
+One streaming aggregation, keyed by the pair ``(user_id, record_id)``, keeps
+the set of distinct seqs of each pair in Spark's state store.  A redelivered
+click (same ``user_id`` and ``seq``) adds nothing to the set, in whichever
+batch it arrives, and parity, last seq and click order all follow seq, never
+arrival order.  In update mode each micro-batch emits only the pairs it
+changed.
+
+The sinks write each micro-batch to its own ``batch_id=<n>`` folder with
+overwrite, so a batch replayed after a restart replaces its own output and
+nothing is counted twice.  Readers take the newest row per key: the bookmark
+table keeps pairs whose click count is odd, the counts are that table per
+user, and click states are re-emitted for every click of a changed pair, so a
+late click corrects the clicks after it.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lorekeep.schema import STAR_TOGGLES
 
-PAIR_UPDATES = "user_id bigint, record_id string, n bigint, added_seq bigint, delta bigint"
-CLICK_STATES = "user_id bigint, seq bigint, record_id string, bookmarked boolean"
-_STATE = "seqs array<bigint>"
 
-
-def read_toggle_stream(spark: SparkSession, path: str, files_per_batch: int | None = None, name_glob: str | None = None
+def read_toggle_stream(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    name_glob: str | None = None,
 ) -> DataFrame:
     """``star_toggles`` Parquet files under ``path`` as a stream, oldest files first."""
     reader = spark.readStream.schema(STAR_TOGGLES)
@@ -43,120 +42,78 @@ def read_toggle_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
-def _pair_folder(emit_clicks: bool):
-    """The per-pair state function; it uses only pandas so tasks need nothing else."""
-
-    def fold(key, frames, state):
-        user_id, record_id = key
-        old = list(state.get[0]) if state.exists else []
-        seen = set(old)
-        arrived = set()
-        for frame in frames:
-            arrived.update(int(s) for s in frame["seq"])
-        fresh = arrived - seen
-        if not fresh:
-            return
-        merged = sorted(seen | fresh)
-        state.update((merged,))
-        if emit_clicks:
-            start = merged.index(min(fresh))
-            tail = merged[start:]
-            yield pd.DataFrame(
-                {
-                    "user_id": [user_id] * len(tail),
-                    "seq": tail,
-                    "record_id": [record_id] * len(tail),
-                    "bookmarked": [(start + i) % 2 == 0 for i in range(len(tail))],
-                }
-            )
-        else:
-            was_on, is_on = len(old) % 2, len(merged) % 2
-            yield pd.DataFrame(
-                {
-                    "user_id": [user_id],
-                    "record_id": [record_id],
-                    "n": [len(merged)],
-                    "added_seq": [merged[-1]],
-                    "delta": [is_on - was_on],
-                }
-            )
-
-    return fold
-
-
-def pair_updates(toggles: DataFrame) -> DataFrame:
-    """Streaming ``user_id, record_id, n, added_seq, delta`` for pairs changed by a batch."""
+def pair_seqs(toggles: DataFrame) -> DataFrame:
+    """Streaming ``user_id, record_id, seqs`` (sorted distinct seqs) for changed pairs."""
     return (
         toggles.where(F.col("record_id").isNotNull())
-        .select("user_id", "record_id", "seq")
         .groupBy("user_id", "record_id")
-        .applyInPandasWithState(
-            _pair_folder(emit_clicks=False), PAIR_UPDATES, _STATE, "update", GroupStateTimeout.NoTimeout
-        )
+        .agg(F.collect_set("seq").alias("seqs"))
+        .select("user_id", "record_id", F.array_sort("seqs").alias("seqs"))
     )
 
 
-def click_states(toggles: DataFrame) -> DataFrame:
-    """Streaming click states, re-emitted from the earliest new click of each changed pair."""
-    return (
-        toggles.where(F.col("record_id").isNotNull())
-        .select("user_id", "record_id", "seq")
-        .groupBy("user_id", "record_id")
-        .applyInPandasWithState(
-            _pair_folder(emit_clicks=True), CLICK_STATES, _STATE, "update", GroupStateTimeout.NoTimeout
-        )
+def _pair_rows(batch: DataFrame) -> DataFrame:
+    return batch.select(
+        "user_id",
+        "record_id",
+        F.size("seqs").cast("bigint").alias("n"),
+        F.array_max("seqs").alias("added_seq"),
     )
 
 
-def _batch_writer(out: str, prepare=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare is not None else batch
-        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+def _click_rows(batch: DataFrame) -> DataFrame:
+    clicks = batch.select("user_id", "record_id", F.posexplode("seqs").alias("pos", "seq"))
+    return clicks.select("user_id", "seq", "record_id", (F.col("pos") % 2 == 0).alias("bookmarked"))
 
-    return write
 
+def _start(stream: DataFrame, out: str, checkpoint: str, prepare, available_now: bool):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
-def _run(stream: DataFrame, out: str, checkpoint: str, prepare=None, trigger_once: bool = True):
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_batch_writer(out, prepare))
-    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
-    return query
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+    )
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its newest batch."""
+    """The row of each key from its newest batch; each key has few batches."""
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return df.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
 
 
 def start_bookmark_state(toggles: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start keeping the bookmark table under ``out`` current from a toggle stream."""
-    return _run(pair_updates(toggles), out, checkpoint, trigger_once=available_now)
+    """Start keeping the pair table under ``out`` current from a toggle stream."""
+    return _start(pair_seqs(toggles), out, checkpoint, _pair_rows, available_now)
+
+
+def read_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """``user_id, record_id, n, added_seq``: every pair ever toggled, as of now."""
+    return _latest(spark.read.parquet(out), ["user_id", "record_id"])
 
 
 def read_bookmark_state(spark: SparkSession, out: str) -> DataFrame:
     """The current bookmark set: ``user_id, record_id, added_seq`` for pairs that are on."""
-    latest = _latest(spark.read.parquet(out), ["user_id", "record_id"])
-    return latest.where(F.col("n") % 2 == 1).select("user_id", "record_id", "added_seq")
+    pairs = read_pairs(spark, out)
+    return pairs.where(F.col("n") % 2 == 1).select("user_id", "record_id", "added_seq")
 
 
 def start_bookmark_counts(toggles: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start keeping per-user bookmark counts current: each batch stores its count changes."""
-
-    def per_user(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("user_id").agg(F.sum("delta").alias("delta"))
-
-    return _run(pair_updates(toggles), out, checkpoint, prepare=per_user, trigger_once=available_now)
+    """Start keeping the pair table behind the per-user counts current."""
+    return start_bookmark_state(toggles, out, checkpoint, available_now)
 
 
 def read_bookmark_counts(spark: SparkSession, out: str) -> DataFrame:
-    """``user_id, n``: the sum of each user's stored count changes."""
-    return spark.read.parquet(out).groupBy("user_id").agg(F.sum("delta").cast("bigint").alias("n"))
+    """``user_id, n``: bookmarked ids per user (ids without a record included)."""
+    on = F.when(F.col("n") % 2 == 1, 1).otherwise(0)
+    return read_pairs(spark, out).groupBy("user_id").agg(F.sum(on).cast("bigint").alias("n"))
 
 
 def start_toggle_states(toggles: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Start emitting click states; late clicks re-emit the clicks they re-numbered."""
-    return _run(click_states(toggles), out, checkpoint, trigger_once=available_now)
+    """Start emitting click states; a changed pair re-emits all of its clicks."""
+    return _start(pair_seqs(toggles), out, checkpoint, _click_rows, available_now)
 
 
 def read_toggle_states(spark: SparkSession, out: str) -> DataFrame:
