@@ -14,10 +14,11 @@ or a hot pair never lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorekeep.functions import level_num
+from lorekeep.operators.ranking import with_group_rank
 from lorekeep.schema import CATALOG_ORDER
 from lorekeep.sources.shelves import encode_ids, payload_ids
 
@@ -68,15 +69,14 @@ def user_bookmarks(toggles: DataFrame, user_id: int) -> DataFrame:
 
 
 def toggle_states(toggles: DataFrame) -> DataFrame:
-    """For every distinct click, whether its record is bookmarked right after it."""
-    clicks = clean_toggle_log(toggles)
-    by_pair = Window.partitionBy("user_id", "record_id").orderBy("seq")
-    return clicks.select(
-        "user_id",
-        "seq",
-        "record_id",
-        _is_on(F.row_number().over(by_pair)).alias("bookmarked"),
-    )
+    """For every distinct click, whether its record is bookmarked right after it.
+
+    The click's number within its pair is a group rank, so a pair clicked very
+    often is still spread over many tasks.
+    """
+    clicks = clean_toggle_log(toggles).select("user_id", "seq", "record_id")
+    numbered = with_group_rank(clicks, ["user_id", "record_id"], ["seq"], name="_n")
+    return numbered.select("user_id", "seq", "record_id", _is_on(F.col("_n")).alias("bookmarked"))
 
 
 def bookmark_counts(toggles: DataFrame) -> DataFrame:
@@ -98,14 +98,8 @@ def bookmarked_records(toggles: DataFrame, records: DataFrame) -> DataFrame:
     """For every user, the bookmarked records that exist, ranked in catalog order."""
     marks = apply_toggles(toggles).select("user_id", F.col("record_id").alias("id"))
     rows = marks.join(records.select("id", "title", "category_id", *CATALOG_ORDER), "id")
-    by_user = Window.partitionBy("user_id").orderBy(*CATALOG_ORDER)
-    return rows.select(
-        "user_id",
-        "id",
-        "title",
-        "category_id",
-        F.row_number().over(by_user).cast("bigint").alias("rank"),
-    )
+    ranked = with_group_rank(rows, ["user_id"], list(CATALOG_ORDER))
+    return ranked.select("user_id", "id", "title", "category_id", "rank")
 
 
 def with_bookmark_flag(records: DataFrame, toggles: DataFrame, user_id: int) -> DataFrame:

@@ -18,11 +18,11 @@ from lorekeep.operators.search import search_filter
 from lorekeep.operators.summary import top_classified
 from lorekeep.schema import CATALOG_ORDER
 
-_CARD = ["title_html", "summary_html", "level", "date", "category_name", "hashtags"]
+_CARD_SOURCE = ["id", "title", "summary", "level", "date", "category_name", "tags", *CATALOG_ORDER]
 
 
 def _ranked_cards(chosen: DataFrame, toggles: DataFrame, user_id: int) -> DataFrame:
-    ranked = with_global_rank(chosen, list(CATALOG_ORDER))
+    ranked = with_global_rank(chosen.select(*_CARD_SOURCE), list(CATALOG_ORDER))
     flagged = flag_records(ranked, user_bookmarks(toggles, user_id))
     return flagged.select("id", "rank", *card_columns(), "is_bookmarked")
 
@@ -46,7 +46,7 @@ def search_page(records: DataFrame, toggles: DataFrame, query: str | None, user_
 def bookmarks_page(records: DataFrame, toggles: DataFrame, user_id: int) -> DataFrame:
     """Cards of the user's bookmarked records that exist, in catalog order."""
     marks = user_bookmarks(toggles, user_id).select(F.col("record_id").alias("id"))
-    chosen = records.join(marks, "id", "left_semi")
+    chosen = records.join(marks, "id", "left_semi").select(*_CARD_SOURCE)
     ranked = with_global_rank(chosen, list(CATALOG_ORDER))
     return ranked.select("id", "rank", *card_columns())
 

@@ -39,7 +39,7 @@ def timeline_positions(records: DataFrame) -> DataFrame:
     after the last dated record, so its positions are shifted by the dated count.
     """
     ranked = timeline(records)
-    n_dated = ranked.where(F.col("year").isNotNull()).agg(F.count("*")).scalar()
+    n_dated = records.where(year_of("date").isNotNull()).agg(F.count("*")).scalar()
     dated = F.col("year").isNotNull()
     position = F.when(dated, F.col("rank") - 1).otherwise(F.col("rank") - 1 - n_dated)
     return ranked.select(

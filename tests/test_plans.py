@@ -34,8 +34,11 @@ def test_related_all_has_no_pairwise_join(spark, folder):
 
 def test_ranked_views_do_not_sort_on_one_task(spark, folder):
     for view in (queries.timeline, queries.browse, queries.search_records, queries.map_nodes):
-        text = plan(view(spark, folder))
-        assert "rangepartitioning" in text.lower()
+        text = plan(view(spark, folder)).lower()
+        # Rows come from the checkpointed, range-partitioned numbering; the only
+        # single-partition step is the window over per-partition sizes.
+        assert "existingrdd" in text
+        assert text.count("singlepartition") <= 1
 
 
 @pytest.mark.parametrize(
