@@ -190,3 +190,13 @@ def _catalog_figures(records: DataFrame, categories: DataFrame) -> list[Column]:
         n_categories.alias("categories"),
         classified.alias("classified"),
     ]
+
+
+def record_popularity(toggles: DataFrame, records: DataFrame) -> DataFrame:
+    """``id, bookmarked_by``: users who have each record bookmarked now, 0 included."""
+    per_record = apply_toggles(toggles).groupBy("record_id").agg(
+        F.count("*").cast("bigint").alias("bookmarked_by")
+    )
+    return records.select("id").join(
+        per_record.withColumnRenamed("record_id", "id"), "id", "left"
+    ).select("id", F.coalesce("bookmarked_by", F.lit(0)).cast("bigint").alias("bookmarked_by"))

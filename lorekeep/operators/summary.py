@@ -108,3 +108,16 @@ def random_record(records: DataFrame, seed: int) -> DataFrame:
     key = F.xxhash64(F.lit(seed).cast("bigint"), F.col("id"))
     cols = records.columns
     return records.withColumn("_key", key).orderBy("_key", "id").limit(1).select(*cols)
+
+
+def tag_counts(records: DataFrame) -> DataFrame:
+    """``tag, records``: how many records carry each exact tag (repeats in one record count once).
+
+    The sizes behind a tag cloud, and the fan-out the related-records job faces.
+    """
+    return (
+        records.select("id", F.explode(F.array_distinct("tags")).alias("tag"))
+        .where(F.col("tag").isNotNull())
+        .groupBy("tag")
+        .agg(F.count("*").cast("bigint").alias("records"))
+    )

@@ -95,13 +95,23 @@ def record_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Details of every record the most active user has clicked."""
-    toggles = _toggles(spark, folder)
-    user = params.most_active_user(toggles)
-    ids = toggles.where(F.col("user_id") == F.lit(user)).select(F.col("record_id").alias("id"))
+    """Details of every record named in the toggle log."""
+    ids = _toggles(spark, folder).select(F.col("record_id").alias("id"))
     return browse_ops.record_details(_records(spark, folder), ids)
 
 
+def tag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return summary.tag_counts(_records(spark, folder))
+
+
+def record_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return bookmarks.record_popularity(_toggles(spark, folder), _records(spark, folder))
+
+
+def zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return search.zero_result_searches(read_table(spark, folder, "search_log"), _records(spark, folder))
+
+
 # Search
 
 

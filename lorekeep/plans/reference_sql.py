@@ -90,8 +90,11 @@ RECORD_CARDS_SQL = (
 )
 RECORD_DETAILS_SQL = (
     "SELECT id, title, summary, body, level, date, category_name, tags FROM lore_records "
-    f"WHERE id IN (SELECT record_id FROM star_toggles WHERE user_id = {ACTIVE_USER} "
-    "AND record_id IS NOT NULL)"
+    "WHERE id IN (SELECT record_id FROM star_toggles WHERE record_id IS NOT NULL)"
+)
+TAG_COUNTS_SQL = (
+    "SELECT tag, count(*) AS records FROM (SELECT DISTINCT id, unnest(tags) AS tag "
+    "FROM lore_records) WHERE tag IS NOT NULL GROUP BY tag"
 )
 
 # Search
@@ -109,6 +112,11 @@ SEARCH_LOG_REPLAY_SQL = (
     f"WITH l AS ({_LOG}) SELECT l.search_id, l.user_id, r.id FROM l JOIN lore_records r "
     f"ON l.q <> '' AND {fill(MATCH_SQL, q='l.q')}"
 )
+ZERO_RESULT_SEARCHES_SQL = (
+    f"WITH l AS ({_LOG}) SELECT q, count(*) AS searches, count(DISTINCT user_id) AS users "
+    "FROM l WHERE q <> '' AND NOT EXISTS (SELECT 1 FROM lore_records r WHERE "
+    f"{fill(MATCH_SQL, q='l.q')}) GROUP BY q"
+)
 SEARCH_LOG_HIT_COUNTS_SQL = (
     f"WITH l AS ({_LOG}), d AS (SELECT DISTINCT q FROM l WHERE q <> ''), "
     f"h AS (SELECT d.q, count(*) AS hits FROM d JOIN lore_records r ON {fill(MATCH_SQL, q='d.q')} "
@@ -239,6 +247,11 @@ BOOKMARKED_RECORDS_SQL = (
     f"ORDER BY r.category_pos, r.record_pos) AS rank FROM ({MARKS}) m "
     "JOIN lore_records r ON r.id = m.record_id"
 )
+RECORD_POPULARITY_SQL = (
+    "SELECT r.id, CAST(coalesce(m.n, 0) AS BIGINT) AS bookmarked_by FROM lore_records r "
+    f"LEFT JOIN (SELECT record_id, count(*) AS n FROM ({MARKS}) GROUP BY record_id) m "
+    "ON m.record_id = r.id"
+)
 WITH_BOOKMARK_FLAG_SQL = f"SELECT id, id IN ({USER_MARKS}) AS is_bookmarked FROM lore_records"
 BOOKMARKS_PAGE_SQL = (
     f"SELECT id, row_number() OVER (ORDER BY {ORD}) AS rank, {CARD} FROM lore_records "
@@ -347,6 +360,9 @@ REFERENCE_SQL = {
     "browse_page": BROWSE_PAGE_SQL,
     "record_cards": RECORD_CARDS_SQL,
     "record_details": RECORD_DETAILS_SQL,
+    "tag_counts": TAG_COUNTS_SQL,
+    "record_popularity": RECORD_POPULARITY_SQL,
+    "zero_result_searches": ZERO_RESULT_SEARCHES_SQL,
     "search_records": SEARCH_RECORDS_SQL,
     "search_page": SEARCH_PAGE_SQL,
     "search_log_replay": SEARCH_LOG_REPLAY_SQL,
