@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,13 +100,16 @@ def top_classified(records: DataFrame, k: int = 6, min_level: int = 4) -> DataFr
     return ranked.select("id", "level_num", F.row_number().over(order).cast("bigint").alias("rank"))
 
 
-def random_record(records: DataFrame, seed: int) -> DataFrame:
+def random_record(records: DataFrame, seed: int | None = None) -> DataFrame:
     """One whole record chosen by ``seed``; the same seed and data give the same record.
 
     Each record gets a 64-bit hash of (seed, id); the smallest wins.  The pick
     depends only on the seed and the records, never on partitioning or file
-    order, and a top-1 is taken per partition before the final merge.
+    order, and a top-1 is taken per partition before the final merge.  Without
+    a seed a new one is drawn, so repeated calls may pick different records.
     """
+    if seed is None:
+        seed = random.getrandbits(63)
     key = F.xxhash64(F.lit(seed).cast("bigint"), F.col("id"))
     cols = records.columns
     return records.withColumn("_key", key).orderBy("_key", "id").limit(1).select(*cols)

@@ -191,3 +191,30 @@ def test_random_record_is_stable(records):
     assert first == again
     picks = {summary.random_record(records, s).first().id for s in range(40)}
     assert len(picks) > 5
+
+
+def test_catalog_json_files(spark, scratch):
+    import json
+    import os
+
+    from edge_catalog import EDGE_CATALOG
+    from lorekeep.sources import catalog_files, catalog_json
+
+    folder = os.path.join(scratch, "catalog")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "good.json"), "w", encoding="utf-8") as fh:
+        json.dump(EDGE_CATALOG, fh, indent=2, ensure_ascii=False)
+    # Made-up broken deliveries: truncated JSON and a non-array categories.
+    with open(os.path.join(folder, "broken.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"categories": [{"id": "x", ')
+    with open(os.path.join(folder, "object.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"categories": {"id": "x"}}')
+    parsed = catalog_json.read_catalog_json(spark, folder)
+    flat = catalog_files.records_of(parsed).collect()
+    assert [r.id for r in sorted(flat, key=lambda r: (r.category_index, r.record_index))] == CATALOG_ORDER_IDS
+    bad = sorted(os.path.basename(r.path) for r in catalog_json.invalid_json_files(spark, folder).collect())
+    assert bad == ["broken.json", "object.json"]
+    cats = catalog_files.categories_of(parsed).collect()
+    assert sorted((c.category_id, c.n_records) for c in cats) == [
+        ("empty", 0), ("people", 4), ("sites", 4), ("worlds", 3)
+    ]

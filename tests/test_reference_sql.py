@@ -17,18 +17,24 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+# The sf0.01 tables, and a small copy with nulls, repeated rows and repeated keys
+# where the data folder has one.
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
-def con(folder):
-    return sqlcheck.duck(folder)
+def connections():
+    return {}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, folder, con, name):
+def test_matches_reference_sql(spark, folder, connections, name):
+    con = connections.setdefault(folder, sqlcheck.duck(folder))
     got = sqlcheck.spark_rows(job(name)(spark, folder))
     expected = sqlcheck.duck_rows(con, REFERENCE_SQL[name])
     problem = sqlcheck.diff(got, expected)
