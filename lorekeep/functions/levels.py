@@ -38,7 +38,7 @@ def level_key(level: Column | str = "level") -> Column:
     )
 
 
-# DuckDB forms of the two columns, used by the reference SQL of the jobs.
+# DuckDB forms of the two columns, used by the expected-rows SQL of the jobs.
 # DuckDB's regexp_replace without the 'g' option replaces the first match only.
 LEVEL_NUM_SQL = (
     "coalesce(try_cast(regexp_extract(regexp_replace({c}, 'LEVEL-', ''), "

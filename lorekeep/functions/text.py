@@ -68,7 +68,7 @@ def text_match(
     return hit(_col(title)) | hit(_col(summary)) | tag_hit | hit(_col(body))
 
 
-# DuckDB forms of the helpers above, used by the reference SQL of the jobs.
+# DuckDB forms of the helpers above, used by the expected-rows SQL of the jobs.
 ESCAPE_SQL = (
     "replace(replace(replace(replace(coalesce({c}, ''), '&', '&amp;'), '<', '&lt;'), "
     "'>', '&gt;'), chr(160), '&nbsp;')"

@@ -6,7 +6,7 @@ regular-expression character class.
 
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
 
-# The same class for DuckDB's regular expressions (used by the reference SQL).
+# The same class for DuckDB's regular expressions (used by the expected-rows SQL).
 WHITESPACE_CLASS_SQL = WHITESPACE_CLASS
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`lorekeep.plans.queries` and :mod:`lorekeep.plans.jobs`.
+"""Expected-rows SQL for the jobs in :mod:`lorekeep.plans.queries` and :mod:`lorekeep.plans.jobs`.
 
 Each constant states, in DuckDB SQL over the tables registered as views under
 their own names, what one job returns.  They are written the plain way
@@ -346,7 +346,7 @@ INGEST_CATALOG_FILES_SQL = (
     "WHERE id IS NOT NULL AND id IN (SELECT id FROM flat GROUP BY id HAVING count(*) = 1)"
 )
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "with_level_num": WITH_LEVEL_NUM_SQL,
     "with_level_key": WITH_LEVEL_KEY_SQL,
     "with_year": WITH_YEAR_SQL,

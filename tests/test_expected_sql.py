@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+"""Every job with expected-rows SQL returns the same rows as DuckDB on the sf0.01 tables."""
 
 import os
 
@@ -6,7 +6,7 @@ import pytest
 
 import sqlcheck
 from lorekeep.plans import jobs, queries
-from lorekeep.plans.reference_sql import REFERENCE_SQL
+from lorekeep.plans.expected_sql import EXPECTED_SQL
 from lorekeep.streaming import jobs as stream_jobs
 
 
@@ -32,10 +32,10 @@ def connections():
     return {}
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, folder, connections, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_expected_sql(spark, folder, connections, name):
     con = connections.setdefault(folder, sqlcheck.duck(folder))
     got = sqlcheck.spark_rows(job(name)(spark, folder))
-    expected = sqlcheck.duck_rows(con, REFERENCE_SQL[name])
+    expected = sqlcheck.duck_rows(con, EXPECTED_SQL[name])
     problem = sqlcheck.diff(got, expected)
     assert problem is None, problem
