@@ -50,11 +50,16 @@ def enrich_records_to(records: DataFrame, out: str) -> DataFrame:
     """Check the records, add ``level_num`` and ``year``, and write them to ``out``.
 
     Nothing is written when a check fails.  The stored table is partitioned by
-    category, so a category filter reads only its own files.
+    category, so a category filter reads only its own files.  Rows are first
+    range-partitioned and sorted in catalog order: each task writes one
+    contiguous slice of the catalog (a few files, not one per category per
+    input task), a large category is split over several tasks, and the files'
+    min/max statistics on ``record_pos`` let later range filters skip files.
     """
     spark = records.sparkSession
     enriched = columns.enrich(check_records(records))
-    enriched.write.mode("overwrite").partitionBy("category_id").parquet(out)
+    laid_out = enriched.repartitionByRange(*CATALOG_ORDER).sortWithinPartitions(*CATALOG_ORDER)
+    laid_out.write.mode("overwrite").partitionBy("category_id").parquet(out)
     stored = spark.read.parquet(out)
     return stored.select(*enriched.columns)
 
