@@ -18,13 +18,23 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A local session with the library's settings (for development and tests)."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g", extra: dict | None = None
+) -> SparkSession:
+    """A local session with the library's settings (for development and tests).
+
+    In local mode the tasks run in the driver's JVM, so ``memory`` is its heap.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName("lorekeep")
-    for key, value in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
+    local_conf = {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.driver.memory": memory,
+    }
+    for key, value in {**DEFAULT_CONF, **local_conf, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -54,7 +54,7 @@ def _key(row):
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+    return df.columns, sorted((tuple(_norm(x) for x in r) for r in df.toLocalIterator()), key=_key)
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
