@@ -168,14 +168,15 @@ def test_toggles(spark, records, toggles):
 
 
 def test_unusable_payloads(spark):
-    rows = [(1, None), (2, ""), (3, "oops"), (4, "{}"), (5, "null"), (6, '["a",1,null,"b","a"]')]
+    rows = [(1, None), (2, ""), (3, "oops"), (4, "{}"), (5, "null"), (6, '["a",1,null,"b","a"]'),
+            (7, '["a"] x'), (8, '["a"]]'), (9, ' [ "c" ]\n'), (10, '"a", "b"')]
     snaps = spark.createDataFrame(
         [(u, p, dt.datetime(2026, 1, 1)) for u, p in rows], "user_id bigint, payload string, saved_at timestamp"
     )
     got = shelves.read_bookmarks(snaps).collect()
-    assert sorted((r.user_id, r.record_id, r.position) for r in got) == [(6, "a", 1), (6, "b", 2)]
+    assert sorted((r.user_id, r.record_id, r.position) for r in got) == [(6, "a", 1), (6, "b", 2), (9, "c", 1)]
     bad = {r.user_id for r in shelves.invalid_bookmark_payloads(snaps).collect()}
-    assert bad == {1, 2, 3, 4, 5}
+    assert bad == {1, 2, 3, 4, 5, 7, 8, 10}
 
 
 def test_empty_catalog(spark):

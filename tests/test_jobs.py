@@ -51,6 +51,8 @@ def test_ingest_quarantines_bad_files_and_repeated_ids(spark, scratch):
         (2, "b.json", t0, '{"categories": [{"id": "x"'),
         (3, "c.json", t0, '{"categories": {"id": "x"}}'),
         (4, "d.json", t0, json.dumps(repeat)),
+        (5, "e.json", t0, '{"categories": [{"id": "cut", "records": [{"id": "z9"}]}]'),
+        (6, "f.json", t0, '{"categories": []} trailing'),
     ]
     out = os.path.join(scratch, "ingest")
     got = jobs.ingest_catalog_files_to(spark.createDataFrame(rows, CATALOG_FILES), out)
@@ -58,7 +60,7 @@ def test_ingest_quarantines_bad_files_and_repeated_ids(spark, scratch):
     expected = sorted(r["id"] for c in EDGE_CATALOG["categories"] for r in c["records"] if r["id"] != "w1")
     assert ids == expected
     bad = sorted(r.file_id for r in spark.read.parquet(os.path.join(out, "quarantine", "files")).collect())
-    assert bad == [2, 3]
+    assert bad == [2, 3, 5, 6]
     rejected = spark.read.parquet(os.path.join(out, "quarantine", "records")).collect()
     assert sorted((r.id or "") for r in rejected) == ["", "w1", "w1"]
     cats = spark.read.parquet(os.path.join(out, "categories")).collect()
