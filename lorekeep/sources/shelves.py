@@ -17,7 +17,7 @@ from lorekeep.functions.json_text import json_document
 def payload_ids(payload: Column | str = "payload") -> Column:
     """The distinct string ids of a payload in first-appearance order; null if unusable."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    elements = F.try_variant_get(json_document(payload), "$", "array<variant>")
+    elements = json_document(payload, "array<variant>")
     strings = F.filter(elements, lambda e: F.schema_of_variant(e) == "STRING")
     return F.array_distinct(F.transform(strings, lambda e: F.variant_get(e, "$", "string")))
 
