@@ -41,10 +41,14 @@ def test_ranked_views_do_not_sort_on_one_task(spark, folder):
         assert text.count("singlepartition") <= 1
 
 
+# Jobs that replay many searches at once run the multi-pattern matcher in Python tasks.
+MATCHER_JOBS = {"search_log_replay", "search_log_hit_counts", "zero_result_searches"}
+
+
 @pytest.mark.parametrize(
     "name",
     [n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))
-     and getattr(queries, n).__module__ == queries.__name__ and not n.startswith("search_log")],
+     and getattr(queries, n).__module__ == queries.__name__ and n not in MATCHER_JOBS],
 )
 def test_no_python_udfs(spark, folder, name):
     text = plan(getattr(queries, name)(spark, folder))
