@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from lorekeep.schema import STAR_TOGGLES
 
@@ -66,9 +67,61 @@ def _click_rows(batch: DataFrame) -> DataFrame:
     return clicks.select("user_id", "seq", "record_id", (F.col("pos") % 2 == 0).alias("bookmarked"))
 
 
-def _start(stream: DataFrame, out: str, checkpoint: str, prepare, available_now: bool):
+def _snapshots(out: str) -> str:
+    return out.rstrip("/") + "_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, out: str, below: int | None = None) -> int | None:
+    """The batch id of the newest snapshot (older than ``below`` if given), or None."""
+    root = _snapshots(out)
+    try:
+        marks = spark.read.parquet(root).select("upto")
+    except AnalysisException:
+        return None
+    if below is not None:
+        marks = marks.where(F.col("upto") < below)
+    return marks.agg(F.max("upto").alias("upto")).first().upto
+
+
+def _current_rows(spark: SparkSession, out: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Newest row per key: the newest snapshot plus the batches written after it.
+
+    With ``upto`` (when compacting batch ``upto``) only older snapshots and
+    batches up to ``upto`` count, so a replayed batch never reads the snapshot
+    it is rewriting.
+    """
+    base = _newest_snapshot(spark, out, below=upto)
+    batches = spark.read.parquet(out)
+    if upto is not None:
+        batches = batches.where(F.col("batch_id") <= upto)
+    if base is not None:
+        snapshot = (
+            spark.read.parquet(_snapshots(out))
+            .where(F.col("upto") == base)
+            .drop("upto")
+            .withColumn("batch_id", F.lit(base))
+        )
+        batches = snapshot.unionByName(batches.where(F.col("batch_id") > base))
+    return _latest(batches, keys)
+
+
+def _start(
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    prepare,
+    available_now: bool,
+    keys: list[str] | None = None,
+    compact_every: int | None = None,
+):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         prepare(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        if compact_every and keys and batch_id % compact_every == compact_every - 1:
+            snapshot = _current_rows(spark, out, keys, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(
+                os.path.join(_snapshots(out), f"upto={batch_id}")
+            )
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -84,14 +137,26 @@ def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", "batch_id")
 
 
-def start_bookmark_state(toggles: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+_PAIR_KEYS = ["user_id", "record_id"]
+_CLICK_KEYS = ["user_id", "seq"]
+
+
+def start_bookmark_state(
+    toggles: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = None,
+):
     """Start keeping the pair table under ``out`` current from a toggle stream."""
-    return _start(pair_seqs(toggles), out, checkpoint, _pair_rows, available_now)
+    return _start(
+        pair_seqs(toggles), out, checkpoint, _pair_rows, available_now, _PAIR_KEYS, compact_every
+    )
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
     """``user_id, record_id, n, added_seq``: every pair ever toggled, as of now."""
-    return _latest(spark.read.parquet(out), ["user_id", "record_id"])
+    return _current_rows(spark, out, _PAIR_KEYS)
 
 
 def read_bookmark_state(spark: SparkSession, out: str) -> DataFrame:
@@ -100,9 +165,15 @@ def read_bookmark_state(spark: SparkSession, out: str) -> DataFrame:
     return pairs.where(F.col("n") % 2 == 1).select("user_id", "record_id", "added_seq")
 
 
-def start_bookmark_counts(toggles: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def start_bookmark_counts(
+    toggles: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = None,
+):
     """Start keeping the pair table behind the per-user counts current."""
-    return start_bookmark_state(toggles, out, checkpoint, available_now)
+    return start_bookmark_state(toggles, out, checkpoint, available_now, compact_every)
 
 
 def read_bookmark_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -111,12 +182,20 @@ def read_bookmark_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_pairs(spark, out).groupBy("user_id").agg(F.sum(on).cast("bigint").alias("n"))
 
 
-def start_toggle_states(toggles: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def start_toggle_states(
+    toggles: DataFrame,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int | None = None,
+):
     """Start emitting click states; a changed pair re-emits all of its clicks."""
-    return _start(pair_seqs(toggles), out, checkpoint, _click_rows, available_now)
+    return _start(
+        pair_seqs(toggles), out, checkpoint, _click_rows, available_now, _CLICK_KEYS, compact_every
+    )
 
 
 def read_toggle_states(spark: SparkSession, out: str) -> DataFrame:
     """``user_id, seq, record_id, bookmarked`` as of the newest batch that touched each click."""
-    latest = _latest(spark.read.parquet(out), ["user_id", "seq"])
+    latest = _current_rows(spark, out, _CLICK_KEYS)
     return latest.select("user_id", "seq", "record_id", "bookmarked")

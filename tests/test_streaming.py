@@ -124,3 +124,21 @@ def test_stream_ingest_withdraws_late_repeats(spark, scratch):
         catalog_files.flatten_records(spark.createDataFrame(everything, CATALOG_FILES))
     )
     assert as_set(got) == as_set(batch.select(*got.columns))
+
+
+@pytest.mark.parametrize(
+    "start,read,batch",
+    [
+        (stream_bookmarks.start_bookmark_state, stream_bookmarks.read_bookmark_state, bookmarks.apply_toggles),
+        (stream_bookmarks.start_toggle_states, stream_bookmarks.read_toggle_states, bookmarks.toggle_states),
+    ],
+)
+def test_compacted_stream_equals_batch(spark, scratch, start, read, batch):
+    rows = made_up_clicks(seed=21, n=300)
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    write_files(spark, rows, src, 0, 5)
+    stream = stream_bookmarks.read_toggle_stream(spark, src, files_per_batch=1)
+    start(stream, out, ckpt, compact_every=2).awaitTermination()
+    assert os.path.isdir(out + "_snapshots")
+    expected = batch(spark.createDataFrame(rows, STAR_TOGGLES))
+    assert as_set(read(spark, out)) == as_set(expected)
