@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from edge_catalog import CATALOG_ORDER_IDS, catalog_files_rows, categories_rows, records_rows
 from lorekeep.operators import bookmarks, browse, columns, layout, related, search, summary, timeline
