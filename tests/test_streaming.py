@@ -142,3 +142,17 @@ def test_compacted_stream_equals_batch(spark, scratch, start, read, batch):
     assert os.path.isdir(out + "_snapshots")
     expected = batch(spark.createDataFrame(rows, STAR_TOGGLES))
     assert as_set(read(spark, out)) == as_set(expected)
+
+
+def test_compacted_stream_survives_restart(spark, scratch):
+    rows = made_up_clicks(seed=33, n=300)
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    half = len(rows) // 2
+    write_files(spark, rows[:half], src, 0, 3)
+    stream = stream_bookmarks.read_toggle_stream(spark, src, files_per_batch=1)
+    stream_bookmarks.start_bookmark_counts(stream, out, ckpt, compact_every=2).awaitTermination()
+    write_files(spark, rows[half:], src, 3, 3)
+    stream = stream_bookmarks.read_toggle_stream(spark, src, files_per_batch=1)
+    stream_bookmarks.start_bookmark_counts(stream, out, ckpt, compact_every=2).awaitTermination()
+    expected = bookmarks.bookmark_counts(spark.createDataFrame(rows, STAR_TOGGLES))
+    assert as_set(stream_bookmarks.read_bookmark_counts(spark, out)) == as_set(expected)
