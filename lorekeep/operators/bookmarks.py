@@ -14,7 +14,7 @@ or a hot pair never lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorekeep.functions import level_num
@@ -200,3 +200,33 @@ def record_popularity(toggles: DataFrame, records: DataFrame) -> DataFrame:
     return records.select("id").join(
         per_record.withColumnRenamed("record_id", "id"), "id", "left"
     ).select("id", F.coalesce("bookmarked_by", F.lit(0)).cast("bigint").alias("bookmarked_by"))
+
+
+def user_activity(toggles: DataFrame) -> DataFrame:
+    """``user_id, day, clicks, records, added, removed, bookmarks`` per user and click day.
+
+    ``clicks`` counts distinct clicks with a record id (copies once), ``records``
+    the distinct records clicked; ``added`` and ``removed`` split those clicks by
+    whether the record is bookmarked right after them (pair order is ``seq``).
+    ``bookmarks`` is the user's running net count after the day: the sum of
+    ``added - removed`` over this and earlier click days.  A user's clicks are
+    spread by the pair rank; only the per-day rows (one per active day) meet in
+    the running-sum window.
+    """
+    clicks = clean_toggle_log(toggles)
+    numbered = with_group_rank(clicks, ["user_id", "record_id"], ["seq"], name="_n")
+    on = _is_on(F.col("_n"))
+    daily = numbered.groupBy("user_id", F.to_date("ts").alias("day")).agg(
+        F.count("*").cast("bigint").alias("clicks"),
+        F.count_distinct("record_id").cast("bigint").alias("records"),
+        F.sum(F.when(on, 1).otherwise(0)).cast("bigint").alias("added"),
+        F.sum(F.when(on, 0).otherwise(1)).cast("bigint").alias("removed"),
+    )
+    so_far = (
+        Window.partitionBy("user_id")
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return daily.withColumn(
+        "bookmarks", F.sum(F.col("added") - F.col("removed")).over(so_far).cast("bigint")
+    )

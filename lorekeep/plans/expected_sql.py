@@ -124,6 +124,17 @@ SEARCH_LOG_HIT_COUNTS_SQL = (
     "SELECT l.search_id, l.user_id, l.q, CAST(coalesce(h.hits, 0) AS BIGINT) AS hits "
     "FROM l LEFT JOIN h ON l.q = h.q"
 )
+_LOG_DAYS = (
+    f"SELECT user_id, CAST(ts AS DATE) AS day, {fill(NORMALIZE_SQL, c='query')} AS q FROM search_log"
+)
+SEARCH_TERM_TRENDS_SQL = (
+    f"WITH l AS ({_LOG_DAYS}), d AS (SELECT DISTINCT q FROM l WHERE q <> ''), "
+    f"h AS (SELECT d.q, count(*) AS hits FROM d JOIN lore_records r ON {fill(MATCH_SQL, q='d.q')} "
+    "GROUP BY d.q) "
+    "SELECT l.q, l.day, count(*) AS searches, count(DISTINCT l.user_id) AS users, "
+    "CAST(coalesce(max(h.hits), 0) AS BIGINT) AS hits "
+    "FROM l LEFT JOIN h ON l.q = h.q WHERE l.q <> '' GROUP BY l.q, l.day"
+)
 
 # Summaries
 CATALOG_STATS_SQL = (
@@ -247,6 +258,18 @@ BOOKMARKED_RECORDS_SQL = (
     f"ORDER BY r.category_pos, r.record_pos) AS rank FROM ({MARKS}) m "
     "JOIN lore_records r ON r.id = m.record_id"
 )
+USER_ACTIVITY_SQL = (
+    "WITH s AS (SELECT user_id, record_id, CAST(ts AS DATE) AS day, row_number() OVER "
+    "(PARTITION BY user_id, record_id ORDER BY seq) % 2 = 1 AS is_on FROM (SELECT DISTINCT "
+    "user_id, seq, record_id, ts FROM star_toggles WHERE record_id IS NOT NULL)), "
+    "d AS (SELECT user_id, day, count(*) AS clicks, count(DISTINCT record_id) AS records, "
+    "sum(CASE WHEN is_on THEN 1 ELSE 0 END) AS added, "
+    "sum(CASE WHEN is_on THEN 0 ELSE 1 END) AS removed FROM s GROUP BY user_id, day) "
+    "SELECT user_id, day, CAST(clicks AS BIGINT) AS clicks, CAST(records AS BIGINT) AS records, "
+    "CAST(added AS BIGINT) AS added, CAST(removed AS BIGINT) AS removed, "
+    "CAST(sum(added - removed) OVER (PARTITION BY user_id ORDER BY day) AS BIGINT) AS bookmarks "
+    "FROM d"
+)
 RECORD_POPULARITY_SQL = (
     "SELECT r.id, CAST(coalesce(m.n, 0) AS BIGINT) AS bookmarked_by FROM lore_records r "
     f"LEFT JOIN (SELECT record_id, count(*) AS n FROM ({MARKS}) GROUP BY record_id) m "
@@ -363,6 +386,8 @@ EXPECTED_SQL = {
     "tag_counts": TAG_COUNTS_SQL,
     "record_popularity": RECORD_POPULARITY_SQL,
     "zero_result_searches": ZERO_RESULT_SEARCHES_SQL,
+    "search_term_trends": SEARCH_TERM_TRENDS_SQL,
+    "user_activity": USER_ACTIVITY_SQL,
     "search_records": SEARCH_RECORDS_SQL,
     "search_page": SEARCH_PAGE_SQL,
     "search_log_replay": SEARCH_LOG_REPLAY_SQL,

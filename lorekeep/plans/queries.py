@@ -112,6 +112,14 @@ def zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
     return search.zero_result_searches(read_table(spark, folder, "search_log"), _records(spark, folder))
 
 
+def search_term_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return search.search_term_trends(read_table(spark, folder, "search_log"), _records(spark, folder))
+
+
+def user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return bookmarks.user_activity(_toggles(spark, folder))
+
+
 # Search
 
 

@@ -42,7 +42,9 @@ def test_ranked_views_do_not_sort_on_one_task(spark, folder):
 
 
 # Jobs that replay many searches at once run the multi-pattern matcher in Python tasks.
-MATCHER_JOBS = {"search_log_replay", "search_log_hit_counts", "zero_result_searches"}
+MATCHER_JOBS = {
+    "search_log_replay", "search_log_hit_counts", "zero_result_searches", "search_term_trends"
+}
 
 
 @pytest.mark.parametrize(
