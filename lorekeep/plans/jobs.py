@@ -8,6 +8,7 @@ the result's lineage starts at the stored files.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,11 +154,15 @@ def publish_views(
         "timeline": timeline.timeline_positions(staged),
         "ring_map": layout.ring_layout(staged, rings),
     }
-    manifest = []
-    for name, view in views.items():
+
+    def publish(name: str) -> tuple[str, str, int]:
         path = os.path.join(out, name)
-        view.write.mode("overwrite").parquet(path)
-        manifest.append((name, path, spark.read.parquet(path).count()))
+        views[name].write.mode("overwrite").parquet(path)
+        return name, path, spark.read.parquet(path).count()
+
+    # The views are independent, so their jobs run side by side and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(views)) as pool:
+        manifest = list(pool.map(publish, views))
     return spark.createDataFrame(manifest, "view string, path string, rows bigint")
 
 
