@@ -38,9 +38,22 @@ def local_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    share_library(spark)
     return spark
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from the folder it was loaded from.
+
+    Workers on other machines need it installed, or in a folder of the same path.
+    """
+    environment = spark.sparkContext.environment
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, folder])
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
 
