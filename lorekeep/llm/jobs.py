@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.packing import pack_documents
+from lorekeep.llm.source_mix import mix_sources
 from lorekeep.llm.token_grammar import read_token_shards, write_token_shards
 from lorekeep.llm.tokens import vocabulary
 from lorekeep.session import run_dir, share_library
@@ -28,3 +29,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; one row per piece with its digest."""
     pieces = pack_documents(_table(spark, folder, "documents"), vocabulary())
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents' sources to their target shares; how many words each document gives."""
+    mixed = mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc.doc_id", "doc.source", "size", "source_size", "target", "taken")
