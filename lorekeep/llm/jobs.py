@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.packing import pack_documents
+from lorekeep.llm.private_data import KINDS, find_private_data, listed
 from lorekeep.llm.source_mix import mix_sources
 from lorekeep.llm.token_grammar import read_token_shards, write_token_shards
 from lorekeep.llm.tokens import vocabulary
@@ -35,3 +36,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents' sources to their target shares; how many words each document gives."""
     mixed = mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc.doc_id", "doc.source", "size", "source_size", "target", "taken")
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in all documents: counts by kind, a digest of the fixed forms, all spans."""
+    found = find_private_data(_table(spark, folder, "documents"))
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = {f"n_{kind}": F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in KINDS}
+    return found.select(
+        "doc.doc_id",
+        *(n.cast("bigint").alias(name) for name, n in counts.items()),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
