@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.packing import pack_documents
 from lorekeep.llm.private_data import KINDS, find_private_data, listed
 from lorekeep.llm.source_mix import mix_sources
@@ -49,3 +50,8 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents whose sets of four-word shingles have a similarity of 0.8 or more."""
+    return near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
