@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.near_duplicates import near_duplicates
+from lorekeep.llm.near_vectors import near_vectors
+from lorekeep.llm.nearest_vectors import nearest_vectors
 from lorekeep.llm.packing import pack_documents
 from lorekeep.llm.private_data import KINDS, find_private_data, listed
+from lorekeep.llm.repeated_passages import remove_repeated_passages
 from lorekeep.llm.source_mix import mix_sources
 from lorekeep.llm.token_grammar import read_token_shards, write_token_shards
 from lorekeep.llm.tokens import vocabulary
@@ -55,3 +58,19 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents whose sets of four-word shingles have a similarity of 0.8 or more."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings of one label whose cosine is 0.93 or more."""
+    return near_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings to every one whose id is divisible by 20."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def passages_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from all documents the passages of 13 words that an earlier one has; digest what is kept."""
+    kept = remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
