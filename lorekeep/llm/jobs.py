@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.near_duplicates import near_duplicates
@@ -10,6 +10,7 @@ from lorekeep.llm.near_vectors import near_vectors
 from lorekeep.llm.nearest_vectors import nearest_vectors
 from lorekeep.llm.packing import pack_documents
 from lorekeep.llm.private_data import KINDS, find_private_data, listed
+from lorekeep.llm.quality import LEAST_SCORE, fit_quality, with_quality
 from lorekeep.llm.repeated_passages import remove_repeated_passages
 from lorekeep.llm.source_mix import mix_sources
 from lorekeep.llm.token_grammar import read_token_shards, write_token_shards
@@ -74,3 +75,17 @@ def passages_once(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from all documents the passages of 13 words that an earlier one has; digest what is kept."""
     kept = remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _held_out() -> Column:
+    """A quarter of all documents by a checksum of their ids, from which no label is learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a network learned from the labels outside the held-out quarter."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    network = fit_quality(docs, _table(spark, folder, "labels").where(~_held_out()))
+    return with_quality(docs, network).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted")
+    )

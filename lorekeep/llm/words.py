@@ -38,7 +38,7 @@ def text_slices(
     batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``limit`` bytes of text, one row at least each."""
-    sizes = np.diff(_bytes_of(batch.column(column))[1])
+    sizes = np.diff(text_bytes(batch.column(column))[1])
     start = 0
     while start < batch.num_rows:
         within = int(np.searchsorted(np.cumsum(sizes[start:]), limit, side="right"))
@@ -46,7 +46,7 @@ def text_slices(
         start += max(1, within)
 
 
-def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the offset of each row; null counts as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
@@ -59,7 +59,7 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(column: pa.Array) -> Words:
     """Find the words of every text of a column."""
-    data, offsets = _bytes_of(column)
+    data, offsets = text_bytes(column)
     inside = ~_IS_SEPARATOR[data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
