@@ -11,6 +11,7 @@ confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,6 @@ ROOTS = 10
 BRANCHES = 2
 DEPTH = 5
 SMALL_NODE = 48
-PIVOTS = 2
 # Of SIGNATURE minimum hashes, sets of a similarity of 0.8 share fewer than this share in
 # about one case of 100,000.
 LEAST_SHARED = 0.5
@@ -124,7 +124,7 @@ def _child_nodes(classes: DataFrame, node: Column, branches: int) -> DataFrame:
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of ``classes(id, n_shingles, signature)`` that meet in a node and look alike."""
-    found = []
+    found, pivotal = [], []
     rows = _child_nodes(classes, F.lit(0), ROOTS)
     for depth in range(DEPTH + 1):
         rows = stored(rows, "tree-level")
@@ -141,13 +141,11 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
             break
         pivots = large.select("node", F.explode(F.array("p1.id", "p2.id")).alias("pivot"))
         pairs = rows.select("node", "id").join(pivots, "node").where("id <> pivot")
-        pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        found.append(stored(_alike(pairs.distinct(), classes), "pivot-pairs"))
+        pivotal.append(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
         rows = _child_nodes(rows.join(large.select("node"), "node"), F.col("node"), BRANCHES)
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.distinct()
+    if pivotal:
+        found.append(_alike(reduce(DataFrame.union, pivotal).distinct(), classes))
+    return reduce(DataFrame.union, found).distinct()
 
 
 def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
