@@ -1,6 +1,6 @@
 """Run one catalog job from the command line.
 
-    python -m lorekeep JOB FOLDER [--out PATH] [--show N]
+    python -m lorekeep JOB FOLDER [--out PATH] [--show N] [--state PATH]
 
 JOB is a job name such as ``timeline`` or ``ingest_catalog_files`` (``--list``
 prints them all); FOLDER holds the tables, one Parquet file or folder each.
@@ -32,7 +32,7 @@ def job_names() -> list[str]:
             fn = getattr(module, name)
             if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
-                if params == ["spark", "folder"]:
+                if params[:2] == ["spark", "folder"] and params[2:] in ([], ["state"]):
                     names.add(name)
     return sorted(names)
 
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--state", help="folder in which a streaming job goes on where it stopped")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -65,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
                 spark.conf.set(key, value)
     else:
         spark = local_session()
-    result = find_job(args.job)(spark, args.folder)
+    state = {"state": args.state} if args.state else {}
+    result = find_job(args.job)(spark, args.folder, **state)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from lorekeep.operators.ranking import with_global_rank
 from lorekeep.schema import CATALOG_ORDER
 
-_NODE_ORDER = ["ring_order", "node_type", *CATALOG_ORDER]
+_NODE_ORDER = ["ring_order", *CATALOG_ORDER, "node_type"]
+# Each ring's members stay together, also where two rings share a place.
+_RING_ORDER = ["ring_order", "node_type", *CATALOG_ORDER]
 
 
 def _members(records: DataFrame, rings: DataFrame, record_cols) -> DataFrame:
@@ -39,7 +41,7 @@ def ring_layout(records: DataFrame, rings: DataFrame) -> DataFrame:
     window holds a whole ring in one task.
     """
     members = _members(records, rings, ["id"])
-    ranked = with_global_rank(members, _NODE_ORDER, name="_pos")
+    ranked = with_global_rank(members, _RING_ORDER, name="_pos")
     per_ring = ranked.groupBy("node_type").agg(
         F.min("_pos").alias("_first"), F.count("*").alias("n")
     )

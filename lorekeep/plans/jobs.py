@@ -61,7 +61,8 @@ def enrich_records_to(records: DataFrame, out: str) -> DataFrame:
     enriched = columns.enrich(check_records(records))
     laid_out = enriched.repartitionByRange(*CATALOG_ORDER).sortWithinPartitions(*CATALOG_ORDER)
     laid_out.write.mode("overwrite").partitionBy("category_id").parquet(out)
-    stored = spark.read.parquet(out)
+    # Under the declared schema a category id such as '001' stays text.
+    stored = spark.read.schema(enriched.schema).parquet(out)
     return stored.select(*enriched.columns)
 
 

@@ -11,15 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorekeep.functions.json_text import json_document
+from lorekeep.functions.json_text import json_strings
 
 
 def payload_ids(payload: Column | str = "payload") -> Column:
     """The distinct string ids of a payload in first-appearance order; null if unusable."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    elements = json_document(payload, "array<variant>")
-    strings = F.filter(elements, lambda e: F.schema_of_variant(e) == "STRING")
-    return F.array_distinct(F.transform(strings, lambda e: F.variant_get(e, "$", "string")))
+    return F.array_distinct(json_strings(payload))
 
 
 def read_bookmarks(snapshots: DataFrame) -> DataFrame:

@@ -59,3 +59,10 @@ def read_ingested_records(spark: SparkSession, out: str) -> DataFrame:
     """The records table: accepted rows of every staged batch, repeated ids withdrawn."""
     staged = spark.read.parquet(os.path.join(out, "staged")).drop("batch_id")
     return catalog_files.accepted_records(staged)
+
+
+def write_ingested_records(spark: SparkSession, out: str) -> DataFrame:
+    """Write the records table of everything staged so far to ``records`` under ``out``."""
+    records = os.path.join(out, "records")
+    read_ingested_records(spark, out).write.mode("overwrite").parquet(records)
+    return spark.read.parquet(records)
