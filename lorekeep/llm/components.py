@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("m").alias("low"), F.when(F.col("low") == F.col("m"), F.col("high")).otherwise(F.col("low")).alias("high")
         )
         stars = stored(smaller.distinct(), "stars")
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("low", "high") / 2.0**32)).first()
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high"))).first()
         if state[0] == 0 or (known is not None and state == known):
             break
         known = state
