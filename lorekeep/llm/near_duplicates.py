@@ -2,10 +2,10 @@
 
 Equal shingle sets are one class from the start. Every class then walks down several
 random trees: at a node it follows a few of its minimum hashes, so similar sets stay
-together and others part. Small nodes are compared exhaustively. Nodes that stay large
-are branched again, and each member is also compared with a few of the node's pivots, which
-holds large groups of copies together without their square of pairs. Candidates are
-confirmed on the full sets.
+together and others part. Small nodes are compared by their signatures, and these candidates are confirmed
+on the full sets. Large nodes are branched again as long as that saves comparisons. The others
+are crowds of documents that have much in common: all their members are compared on the full
+sets, in blocks spread over tasks, and only links that hold a block's groups together are kept.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorekeep.llm.components import connected_components
@@ -27,8 +27,12 @@ LEAST_PERCENT = 80
 SIGNATURE = 40
 ROOTS = 10
 BRANCHES = 2
-DEPTH = 5
 SMALL_NODE = 48
+# A large node is branched if its children have at most this share of its pairs to compare.
+LEAST_GAIN = 0.75
+# A task compares the members of two blocks, of about so many documents and shingles each.
+BLOCK = 512
+BLOCK_SHINGLES = 500_000
 # Of SIGNATURE minimum hashes, sets of a similarity of 0.8 share fewer than this share in
 # about one case of 100,000.
 LEAST_SHARED = 0.5
@@ -110,28 +114,29 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _child_nodes(classes: DataFrame, node: Column, branches: int) -> DataFrame:
-    """Follow ``branches`` minimum hashes, chosen at random by the node."""
-    paths = F.transform(
-        F.sequence(F.lit(1), F.lit(branches)),
-        lambda k: F.xxhash64(
-            node, k, F.element_at("signature", (F.pmod(F.xxhash64(node, k), F.lit(SIGNATURE)) + 1).cast("int")),
-            F.pmod(F.xxhash64(node, k), F.lit(SIGNATURE)),
-        ),
+def _child_nodes(rows: DataFrame, branches: int) -> DataFrame:
+    """Follow ``branches`` minimum hashes not yet used on the path, chosen at random by the node."""
+    free = F.array_except(F.sequence(F.lit(0), F.lit(SIGNATURE - 1)), "used")
+    ranked = F.array_sort(F.transform(free, lambda k: F.struct(F.xxhash64("node", k).alias("draw"), k.alias("k"))))
+    paths = rows.withColumn("k", F.explode(F.slice(ranked["k"], 1, branches)))
+    return paths.select(
+        "id", "n_shingles", "signature", F.col("node").alias("parent"),
+        F.xxhash64("node", "k", F.element_at("signature", F.col("k") + 1)).alias("node"),
+        F.array_append("used", F.col("k")).alias("used"),
     )
-    return classes.select("id", "n_shingles", "signature", F.explode(F.array_distinct(paths)).alias("node"))
-
-
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ``classes(id, n_shingles, signature)`` that meet in a node and look alike."""
-    found, pivotal = [], []
-    rows = _child_nodes(classes, F.lit(0), ROOTS)
-    for depth in range(DEPTH + 1):
-        rows = stored(rows, "tree-level")
-        draw = F.xxhash64("node", "id")
-        nodes = rows.groupBy("node").agg(
-            F.count("*").alias("n"), F.min(F.struct(draw, "id")).alias("p1"), F.max(F.struct(draw, "id")).alias("p2")
-        ).where("n > 1")
+
+
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where ``classes(id, n_shingles, signature)`` of the asked similarity meet.
+
+    Returns pairs ``(a, b)`` from small nodes that look alike, and the members ``(node, id, blocks)``
+    of crowds, which are yet to be compared.
+    """
+    found, crowds = [], []
+    top = classes.select("*", F.lit(0).cast("bigint").alias("node"), F.array().cast("array<int>").alias("used"))
+    rows = stored(_child_nodes(top, ROOTS), "tree-level")
+    for depth in range(1, SIGNATURE + 1):
+        nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
         nodes = stored(nodes, "tree-nodes")
         small = rows.join(nodes.where(F.col("n") <= SMALL_NODE).select("node"), "node")
         members = small.groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "signature")).alias("members"))
@@ -139,22 +144,76 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
         large = nodes.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break
-        pivots = large.select("node", F.explode(F.array("p1.id", "p2.id")).alias("pivot"))
-        pairs = rows.select("node", "id").join(pivots, "node").where("id <> pivot")
-        pivotal.append(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
-        rows = _child_nodes(rows.join(large.select("node"), "node"), F.col("node"), BRANCHES)
-    if pivotal:
-        found.append(_alike(reduce(DataFrame.union, pivotal).distinct(), classes))
-    return reduce(DataFrame.union, found).distinct()
+        within = rows.join(large.select("node"), "node")
+        # Without a free minimum hash there are no children, and every large node is a crowd.
+        children = stored(_child_nodes(within, BRANCHES if depth < SIGNATURE else 0), "tree-level")
+        left = children.groupBy("parent", "node").agg(F.count("*").cast("double").alias("n"))
+        left = left.groupBy("parent").agg(F.sum(F.col("n") * F.col("n")).alias("left"))
+        gains = F.coalesce(F.col("left") <= LEAST_GAIN * F.col("n").cast("double") * F.col("n"), F.lit(False))
+        large = large.join(left.withColumnRenamed("parent", "node"), "node", "left").withColumn("gains", gains)
+        large = stored(large, "large-nodes")
+        blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+        crowds.append(rows.join(large.where("not gains").select("node", blocks), "node").select("node", "id", "blocks"))
+        rows = children.join(large.where("gains").select(F.col("node").alias("parent")), "parent", "left_semi")
+    none = classes.where("false").select(F.col("id").alias("node"), "id", F.lit(1).alias("blocks"))
+    return reduce(DataFrame.union, found).distinct(), reduce(DataFrame.union, crowds, none)
+
+
+def _shared_shingles(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each set has in common with each other one."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, n = np.unique(shingles, return_inverse=True, return_counts=True)
+    # A shingle of one set only is shared with none.
+    column = np.where(n > 1, np.cumsum(n > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        here = slice(*np.searchsorted(column, [low, low + 4096]))
+        has = np.zeros((len(sizes), 4096), np.float32)
+        has[owner[here], column[here] - low] = 1
+        shared += has @ has.T
+    return shared
+
+
+def _spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links enough to reach everything that the symmetric matrix ``linked`` connects."""
+    unseen = np.ones(len(linked), bool)
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for start in range(len(linked)):
+        waiting = [start] if unseen[start] else []
+        unseen[start] = False
+        while waiting:
+            at = waiting.pop()
+            new = np.flatnonzero(linked[at] & unseen)
+            unseen[new] = False
+            waiting.extend(new.tolist())
+            a.append(np.full(len(new), at))
+            b.append(new)
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _link_block(length: int):
+    def link(members: pa.Table) -> pa.Table:
+        slices = [rows for batch in members.to_batches() for rows in text_slices(batch)]
+        sets = [shingle_sets(rows.column("text"), length) for rows in slices]
+        ids = np.concatenate([rows.column("id").to_numpy() for rows in slices])
+        sizes = np.concatenate([n for _, n in sets])
+        shared = _shared_shingles(np.concatenate([s for s, _ in sets]), sizes)
+        a, b = _spanning_links(100 * shared.astype(np.int64) >= LEAST_PERCENT * (sizes[:, None] + sizes - shared))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return link
 
 
-def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Keep the pairs whose sizes and signatures allow the asked similarity."""
-    a = classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n"), F.col("signature").alias("s"))
-    b = classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("m"), F.col("signature").alias("t"))
-    shared = F.size(F.filter(F.zip_with("s", "t", lambda x, y: x == y), lambda equal: equal))
-    fits = 100 * F.least("n", "m") >= LEAST_PERCENT * F.greatest("n", "m")
-    return pairs.join(a, "a").join(b, "b").where(fits & (shared >= LEAST_SHARED * SIGNATURE)).select("a", "b")
+def crowd_links(crowds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all near duplicates within each crowd; ``texts(id, text)`` has one row per id."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    members = crowds.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Two blocks are compared as one set, so a block by itself only if there is no other.
+    members = members.where("own <> other or blocks = 1")
+    members = members.select("node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id")
+    return members.join(texts, "id").groupBy("node", "i", "j").applyInArrow(_link_block(length), "a bigint, b bigint")
 
 
 def _confirm(length: int):
@@ -198,12 +257,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
         "shingle-classes",
     )
-    pairs = stored(candidate_pairs(classes.select("id", "n_shingles", "signature")), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    pairs, crowds = candidate_pairs(classes.select("id", "n_shingles", "signature"))
+    pairs, crowds = stored(pairs, "candidates"), stored(crowds, "crowds")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("id")).distinct()
     wanted = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     named = [wanted.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
     links = pairs.join(named[0], "a").join(named[1], "b").mapInArrow(_confirm(shingle_words), "a bigint, b bigint")
-    groups = connected_components(links)
+    groups = connected_components(links.union(crowd_links(crowds, wanted, shingle_words)))
     classes = classes.drop("signature").join(groups, "id", "left").select(
         *same, F.coalesce("component_id", "id").alias("component_id")
     )

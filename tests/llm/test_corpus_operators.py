@@ -120,6 +120,19 @@ def test_near_duplicates_match_brute_force(docs, empty, texts):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_within_a_crowd_of_one_template(spark, monkeypatch):
+    """Documents of one template are no near duplicates, but pairs among them that share more are."""
+    monkeypatch.setattr("lorekeep.llm.near_duplicates.SMALL_NODE", 2)
+    monkeypatch.setattr("lorekeep.llm.near_duplicates.BLOCK", 100, raising=False)
+    r = random.Random(8)
+    template, rows = made_up_text(r, 200), []
+    for i in range(0, 400, 2):
+        both = made_up_text(r, 20)
+        rows += [(k, f"{template} {both} {made_up_text(r, 15)}") for k in (i, i + 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 800), (5, 5)], "a bigint, b bigint")
     found = {r.id: r.component_id for r in connected_components(links).collect()}
