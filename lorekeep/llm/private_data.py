@@ -108,21 +108,26 @@ def _pattern(text: Column, start: Column) -> Column:
 def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Score the graph of ``mentions(pattern, value, seed)`` and return the trusted ``pattern`` rows.
 
-    A pattern scores the mean of its distinct values, a value that is no seed the best of its
-    patterns. Patterns need ``LEAST_SEEDS`` distinct seeds, so that chance neighbours don't spread.
+    A pattern scores the mean of its distinct values: 1 for a seed, and for any other value the
+    best score of the patterns trusted so far that it follows. A pattern not yet trusted lends
+    nothing, so only seeds and other, trusted patterns raise its score. Patterns need
+    ``LEAST_SEEDS`` distinct seeds, so that chance neighbours don't spread.
     """
     edges = stored(mentions.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-edges")
     seeds = F.count_if("seed")
     eligible = edges.groupBy("pattern").agg(seeds.alias("n")).where(F.col("n") >= LEAST_SEEDS).select("pattern")
     edges = stored(edges.join(eligible, "pattern"), "pattern-graph")
-    scores = edges.select("value", F.col("seed").cast("double").alias("score")).distinct()
+    trusted = eligible.select("pattern", F.lit(0.0).alias("trust")).where("false")
     for _ in range(rounds):
-        patterns = edges.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("trust"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(
-            F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("trust"))).alias("score")
-        )
-        patterns, scores = stored(patterns, "pattern-scores"), stored(values, "value-scores")
-    return patterns.where(F.col("trust") >= LEAST_SCORE).select("pattern")
+        lent = edges.where("not seed").join(trusted, "pattern").groupBy("value").agg(F.max("trust").alias("lent"))
+        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("lent", F.lit(0.0)))
+        waiting = edges.join(trusted, "pattern", "left_anti").join(lent, "value", "left")
+        new = waiting.groupBy("pattern").agg(F.avg(score).alias("trust")).where(F.col("trust") >= LEAST_SCORE)
+        new = stored(new, "trusted-patterns")
+        if new.isEmpty():
+            break
+        trusted = trusted.union(new)
+    return trusted.select("pattern")
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lorekeep.llm.components import connected_components
 from lorekeep.llm.licences import scan_licences
 from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.packing import first_fit_decreasing, pack_documents
-from lorekeep.llm.private_data import find_private_data, redact
+from lorekeep.llm.private_data import find_private_data, redact, trusted_patterns
 from lorekeep.llm.quality import fit_quality, with_quality
 from lorekeep.llm.repeated_passages import remove_repeated_passages
 from lorekeep.llm.source_mix import mix_sources, repeat_copies
@@ -184,6 +184,16 @@ def test_context_finds_identifiers_of_unknown_form(spark, empty):
     assert clean[52] is None and find_private_data(empty).count() == 0
 
 
+def test_patterns_do_not_raise_their_own_trust(spark):
+    # Made-up values: half of those after "costs about" and "or about" are seeds, nine in ten after "mail to".
+    rows = [(p, f"{p}-{i}", True) for p in ("costs about", "or about") for i in range(5)]
+    rows += [(p, f"price-{i}", False) for p in ("costs about", "or about") for i in range(5)]
+    rows += [("mail to", f"seed-{i}", True) for i in range(9)] + [("mail to", "member-1", False)]
+    rows += [("ask for", f"seed-{i}", True) for i in range(3)] + [("ask for", "member-1", False)]
+    found = trusted_patterns(spark.createDataFrame(rows, "pattern string, value string, seed boolean")).collect()
+    assert sorted(row.pattern for row in found) == ["ask for", "mail to"]
+
+
 def test_quality_learns_noise(spark, empty):
     r = random.Random(2)
     rows = []
