@@ -34,11 +34,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one row of each group of near duplicates, whatever the rows' ids; rows without words all stay."""
     share_library(spark)
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    copies = broadcast_if_small(stored(copies, "copies"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    doc = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), doc)
+    found = near_duplicates(rows.select(F.col("key").alias("doc_id"), "doc.text"))
+    keys = found.groupBy(F.col("doc_id").alias("key")).agg(
+        F.bool_and("kept").alias("kept"), ((F.count("*") > 1) & (F.max("n_shingles") > 0)).alias("repeated")
+    )
+    # Only the keys of rows that are not simply kept.
+    keys = broadcast_if_small(stored(keys.where("repeated or not kept"), "copies"))
+    once = rows.join(keys, "key", "left_anti").select("doc")
+    repeated = keys.where("kept")
+    if not repeated.isEmpty():
+        once = once.union(rows.join(repeated, "key").groupBy("key").agg(F.min("doc").alias("doc")).select("doc"))
+    return once.select("doc.*")
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each
 from lorekeep.llm.components import connected_components
 from lorekeep.llm.licences import scan_licences
 from lorekeep.llm.near_duplicates import near_duplicates
@@ -133,6 +134,16 @@ def test_near_duplicates_within_a_crowd_of_one_template(spark, monkeypatch):
     assert {row.doc_id: row.component_id for row in found} == {i: i - i % 2 for i in range(400)}
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    r = random.Random(3)
+    a, b, c, d = (made_up_text(r, 30) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (5, c), (5, d), (4, d), (7, None), (7, None)]
+    table = spark.createDataFrame([(*row, "x") for row in rows], "doc_id bigint, text string, key string")
+    kept = one_of_each(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(row.text or "" for row in kept.collect()) == sorted([a, b, c, d, "", ""])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 800), (5, 5)], "a bigint, b bigint")
     found = {r.id: r.component_id for r in connected_components(links).collect()}
