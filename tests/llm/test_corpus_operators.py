@@ -123,15 +123,22 @@ def test_near_duplicates_match_brute_force(docs, empty, texts):
 
 def test_near_duplicates_within_a_crowd_of_one_template(spark, monkeypatch):
     """Documents of one template are no near duplicates, but pairs among them that share more are."""
-    monkeypatch.setattr("lorekeep.llm.near_duplicates.SMALL_NODE", 2)
-    monkeypatch.setattr("lorekeep.llm.near_duplicates.BLOCK", 100, raising=False)
+    for name, value in {"SMALL_NODE": 2, "ROOTS": 5, "BRANCHES": 1, "BLOCK": 100}.items():
+        monkeypatch.setattr(f"lorekeep.llm.near_duplicates.{name}", value, raising=False)
     r = random.Random(8)
     template, rows = made_up_text(r, 200), []
-    for i in range(0, 400, 2):
-        both = made_up_text(r, 20)
-        rows += [(k, f"{template} {both} {made_up_text(r, 15)}") for k in (i, i + 1)]
+    for i in range(0, 800, 2):
+        both = made_up_text(r, 22)
+        rows += [(k, f"{template} {both} {made_up_text(r, 3)}") for k in (i, i + 1)]
+    sets, component = [shingles(text, 5) for _, text in rows], list(range(800))
+    for i in range(800):
+        for j in range(i):
+            n = len(sets[i] & sets[j])
+            if component[i] != component[j] and 100 * n >= 80 * (len(sets[i]) + len(sets[j]) - n):
+                a, b = sorted((component[i], component[j]))
+                component = [a if c == b else c for c in component]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {row.doc_id: row.component_id for row in found} == {i: i - i % 2 for i in range(400)}
+    assert {row.doc_id: row.component_id for row in found} == dict(enumerate(component))
 
 
 def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
