@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.llm.contamination import find_contamination
 from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.near_vectors import near_vectors
 from lorekeep.llm.nearest_vectors import nearest_vectors
@@ -89,3 +90,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return with_quality(docs, network).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted")
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark's passages of ten words in all documents: words hit, and a digest of the items."""
+    found = find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.cast("bigint").alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )

@@ -57,10 +57,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array) -> Words:
-    """Find the words of every text of a column."""
+def split_words(column: pa.Array, is_separator: np.ndarray = _IS_SEPARATOR) -> Words:
+    """Find the words of every text of a column; ``is_separator`` tells it for each of the 256 bytes."""
     data, offsets = text_bytes(column)
-    inside = ~_IS_SEPARATOR[data]
+    inside = ~is_separator[data]
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
