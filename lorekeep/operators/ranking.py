@@ -30,11 +30,13 @@ def with_global_rank(
     order: Sequence[Column | str],
     name: str = "rank",
     num_partitions: int | None = None,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the row's 1-based position in ``order`` over the whole table.
 
     ``order`` must be a total order (unique over the rows) so positions are
-    deterministic when tasks are retried.
+    deterministic when tasks are retried. Columns in ``drop`` only serve the
+    order and are left out of the stored rows.
     """
     spark = df.sparkSession
     if num_partitions is None:
@@ -46,6 +48,7 @@ def with_global_rank(
         .sortWithinPartitions(*order_cols)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
+        .drop(*drop)
         .checkpoint(eager=True)
     )
     sizes = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
@@ -67,6 +70,7 @@ def with_group_rank(
     order: Sequence[Column | str],
     name: str = "rank",
     num_partitions: int | None = None,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` within its group.
 
@@ -75,7 +79,7 @@ def with_group_rank(
     get one global position in ``(groups, order)``, and each group's first
     position comes from a small aggregate (combined map-side) joined back.
     """
-    keyed = with_global_rank(df, [*groups, *order], name="_pos", num_partitions=num_partitions)
+    keyed = with_global_rank(df, [*groups, *order], name="_pos", num_partitions=num_partitions, drop=drop)
     first = keyed.groupBy(*groups).agg(F.min("_pos").alias("_first"))
     return (
         keyed.join(first, list(groups))
