@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorekeep.llm.contamination import find_contamination
+from lorekeep.llm.conversation_trie import conversation_trie, ordered_turns, share_heads
 from lorekeep.llm.near_duplicates import near_duplicates
 from lorekeep.llm.near_vectors import near_vectors
 from lorekeep.llm.nearest_vectors import nearest_vectors
@@ -104,3 +105,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def shared_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations' beginnings, each conversation opened as its family's first one is."""
+    conversations = _table(spark, folder, "conversations")
+    return conversation_trie(share_heads(ordered_turns(conversations)), conversations)
