@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorekeep.llm.collocations import collocations
 from lorekeep.llm.contamination import find_contamination
 from lorekeep.llm.conversation_trie import conversation_trie, ordered_turns, share_heads
 from lorekeep.llm.near_duplicates import near_duplicates
@@ -111,3 +112,8 @@ def shared_beginnings(spark: SparkSession, folder: str) -> DataFrame:
     """The trie of all conversations' beginnings, each conversation opened as its family's first one is."""
     conversations = _table(spark, folder, "conversations")
     return conversation_trie(share_heads(ordered_turns(conversations)), conversations)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in every language of all documents."""
+    return collocations(_table(spark, folder, "documents"))
