@@ -2,10 +2,10 @@
 
 Equal shingle sets are one class from the start. Every class then walks down several
 random trees: at a node it follows a few of its minimum hashes, so similar sets stay
-together and others part. Small nodes are compared by their signatures, and these candidates are confirmed
-on the full sets. Large nodes are branched again as long as that saves comparisons. The others
-are crowds of documents that have much in common: all their members are compared on the full
-sets, in blocks spread over tasks, and only links that hold a block's groups together are kept.
+together and others part. Small nodes are compared by their sketches, which are all that a tree
+carries. Large nodes are branched again as long as that saves comparisons. The others are crowds
+of documents that have much in common. Groups of candidates and crowds are compared on the
+full sets, in blocks spread over tasks, and only links that hold a block's groups together are kept.
 """
 
 from __future__ import annotations
@@ -15,29 +15,32 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorekeep.llm.components import connected_components
 from lorekeep.llm.staging import stored
-from lorekeep.llm.words import mix, split_words, spread, text_slices, window_hashes, word_hashes
+from lorekeep.llm.words import mix, split_words, spread, text_bytes, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-SIGNATURE = 40
-ROOTS = 10
-BRANCHES = 2
+SKETCH = 40
+ROOTS = 6
+# How many minimum hashes a large node follows on average. Sets of a similarity of 0.8 share
+# one with that probability, so more than 1 / 0.8 keep a pair together somewhere.
+BRANCHES = 1.5
 SMALL_NODE = 48
 # A large node is branched if its children have at most this share of its pairs to compare.
 LEAST_GAIN = 0.75
 # A task compares the members of two blocks, of about so many documents and shingles each.
 BLOCK = 512
 BLOCK_SHINGLES = 500_000
-# Of SIGNATURE minimum hashes, sets of a similarity of 0.8 share fewer than this share in
+# Of SKETCH minimum hashes, sets of a similarity of 0.8 share fewer than this share in
 # about one case of 100,000.
 LEAST_SHARED = 0.5
 
-_SEEDS = np.random.default_rng(29).integers(0, 1 << 63, SIGNATURE, dtype=np.uint64)
+_SEEDS = np.random.default_rng(29).integers(0, 1 << 63, SKETCH, dtype=np.uint64)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,41 +67,43 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], np.bincount(owner[new], minlength=len(n))
 
 
-def signatures(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The minimum of each set under each of SIGNATURE random hash functions, as 32-bit integers."""
+def sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A byte of the minimum of each set under each of SKETCH random hash functions."""
     filled = np.flatnonzero(sizes)
     starts = (np.cumsum(sizes) - sizes)[filled]
-    out = np.zeros((len(sizes), SIGNATURE), np.int32)
+    out = np.zeros((len(sizes), SKETCH), np.uint8)
     if len(filled):
         for k, seed in enumerate(_SEEDS):
             hashed = ((shingles ^ seed) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-            out[filled, k] = np.minimum.reduceat(hashed.astype(np.uint32), starts).view(np.int32)
+            out[filled, k] = np.minimum.reduceat(hashed.astype(np.uint32), starts).astype(np.uint8)
     return out
 
 
 def _describe(length: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows in text_slices(batch):
                 shingles, sizes = shingle_sets(rows.column("text"), length)
                 ends = np.cumsum(sizes)
                 sums = [np.concatenate([[0], np.cumsum(h)]).astype(np.uint64) for h in (shingles, mix(shingles))]
                 keys = [pa.array((s[ends] - s[ends - sizes]).view(np.int64)) for s in sums]
-                signature = pa.FixedSizeListArray.from_arrays(pa.array(signatures(shingles, sizes).ravel()), SIGNATURE)
-                columns = [rows.column("id"), pa.array(sizes), *keys, signature.cast(pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "key1", "key2", "signature"])
+                sketch = pa.array([bytes(x) for x in sketches(shingles, sizes)], pa.binary())
+                columns = [pa.array(np.arange(row, row + len(sizes))), rows.column("id"), rows.column("text"), pa.array(sizes), *keys, sketch]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "text", "n_shingles", "key1", "key2", "sketch"])
+                row += len(sizes)
 
     return describe
 
 
 def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within small nodes whose sizes and signatures allow the asked similarity."""
+    """Pairs within small nodes whose sizes and sketches allow the asked similarity."""
     for batch in batches:
         members = batch.column("members")
         sizes = np.diff(members.offsets.to_numpy())
         flat = members.flatten()
         ids, n = flat.field("id").to_numpy(), flat.field("n_shingles").to_numpy()
-        signature = flat.field("signature").flatten().to_numpy().reshape(-1, SIGNATURE)
+        sketch = text_bytes(flat.field("sketch"))[0].reshape(-1, SKETCH)
         first = np.cumsum(sizes) - sizes
         # Each member with the ones after it in its node, a bounded number of rows at a time.
         last = np.repeat(first + sizes, sizes)
@@ -109,44 +114,49 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             a, b = np.repeat(here, after), spread(here + 1, after)
             fits = 100 * np.minimum(n[a], n[b]) >= LEAST_PERCENT * np.maximum(n[a], n[b])
             a, b = a[fits], b[fits]
-            alike = (signature[a] == signature[b]).mean(axis=1) >= LEAST_SHARED if len(a) else fits[:0]
+            alike = (sketch[a] == sketch[b]).mean(axis=1) >= LEAST_SHARED if len(a) else fits[:0]
             a, b = ids[a[alike]], ids[b[alike]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _child_nodes(rows: DataFrame, branches: int) -> DataFrame:
-    """Follow ``branches`` minimum hashes not yet used on the path, chosen at random by the node."""
-    free = F.array_except(F.sequence(F.lit(0), F.lit(SIGNATURE - 1)), "used")
+def _child_nodes(rows: DataFrame, branches: float) -> DataFrame:
+    """Follow ``branches`` minimum hashes not yet used on the path, chosen at random by the node.
+
+    The node also decides whether it follows one more or less where ``branches`` isn't whole.
+    """
+    free = F.filter(F.sequence(F.lit(0), F.lit(SKETCH - 1)), lambda k: F.getbit("used", k) == 0)
     ranked = F.array_sort(F.transform(free, lambda k: F.struct(F.xxhash64("node", k).alias("draw"), k.alias("k"))))
-    paths = rows.withColumn("k", F.explode(F.slice(ranked["k"], 1, branches)))
+    whole, part = int(branches), round(branches % 1 * 1000)
+    n = F.lit(whole) + (F.pmod(F.xxhash64("node"), F.lit(1000)) < part).cast("int")
+    paths = rows.withColumn("k", F.explode(F.slice(ranked["k"], F.lit(1), n)))
     return paths.select(
-        "id", "n_shingles", "signature", F.col("node").alias("parent"),
-        F.xxhash64("node", "k", F.element_at("signature", F.col("k") + 1)).alias("node"),
-        F.array_append("used", F.col("k")).alias("used"),
+        "id", "n_shingles", "sketch", F.col("node").alias("parent"),
+        F.xxhash64("node", "k", F.substring("sketch", F.col("k") + 1, F.lit(1))).alias("node"),
+        F.col("used").bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("k"))).alias("used"),
     )
 
 
 def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where ``classes(id, n_shingles, signature)`` of the asked similarity meet.
+    """Where ``classes(id, n_shingles, sketch)`` of the asked similarity meet.
 
     Returns pairs ``(a, b)`` from small nodes that look alike, and the members ``(node, id, blocks)``
     of crowds, which are yet to be compared.
     """
     found, crowds = [], []
-    top = classes.select("*", F.lit(0).cast("bigint").alias("node"), F.array().cast("array<int>").alias("used"))
+    top = classes.select("*", F.lit(0).cast("bigint").alias("node"), F.lit(0).cast("bigint").alias("used"))
     rows = stored(_child_nodes(top, ROOTS), "tree-level")
-    for depth in range(1, SIGNATURE + 1):
+    for depth in range(1, SKETCH + 1):
         nodes = rows.groupBy("node").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total")).where("n > 1")
         nodes = stored(nodes, "tree-nodes")
         small = rows.join(nodes.where(F.col("n") <= SMALL_NODE).select("node"), "node")
-        members = small.groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "signature")).alias("members"))
+        members = small.groupBy("node").agg(F.collect_list(F.struct("id", "n_shingles", "sketch")).alias("members"))
         found.append(stored(members.select("members").mapInArrow(_compare_nodes, "a bigint, b bigint").distinct(), "pairs"))
         large = nodes.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             break
         within = rows.join(large.select("node"), "node")
         # Without a free minimum hash there are no children, and every large node is a crowd.
-        children = stored(_child_nodes(within, BRANCHES if depth < SIGNATURE else 0), "tree-level")
+        children = stored(_child_nodes(within, BRANCHES if depth < SKETCH else 0), "tree-level")
         left = children.groupBy("parent", "node").agg(F.count("*").cast("double").alias("n"))
         left = left.groupBy("parent").agg(F.sum(F.col("n") * F.col("n")).alias("left"))
         gains = F.coalesce(F.col("left") <= LEAST_GAIN * F.col("n").cast("double") * F.col("n"), F.lit(False))
@@ -237,6 +247,27 @@ def _confirm(length: int):
     return confirm
 
 
+def _confirmed_links(pairs: DataFrame, crowds: DataFrame, classes: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Links ``(a, b)`` enough to connect all near duplicates among candidate pairs and crowds.
+
+    Candidates that hang together are compared as one small crowd, so that each text is moved
+    once, not once a pair. Only where too many hang together is every pair looked at by itself.
+    """
+    groups = stored(connected_components(pairs), "candidate-groups")
+    sizes = groups.join(classes.select("id", "n_shingles"), "id").groupBy("component_id")
+    sizes = sizes.agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+    large = sizes.where((F.col("n") > BLOCK) | (F.col("total") > 2 * BLOCK_SHINGLES) & (F.col("n") > 2))
+    large = stored(large.select("component_id"), "large-groups")
+    together = groups.join(large, "component_id", "left_anti")
+    together = together.select(F.xxhash64(F.lit("group"), "component_id").alias("node"), "id", F.lit(1).alias("blocks"))
+    links = crowd_links(crowds.union(together), texts, length)
+    if large.isEmpty():
+        return links
+    apart = pairs.join(groups.join(large, "component_id").select(F.col("id").alias("a")), "a")
+    named = [texts.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
+    return links.union(apart.join(named[0], "a").join(named[1], "b").mapInArrow(_confirm(length), "a bigint, b bigint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group ``docs(doc_id, text)`` whose sets of word shingles have a similarity of 0.8 or more.
 
@@ -248,26 +279,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
     described = stored(
         texts.mapInArrow(
-            _describe(shingle_words), "id bigint, n_shingles bigint, key1 bigint, key2 bigint, signature array<int>"
+            _describe(shingle_words), "row bigint, id bigint, text string, n_shingles bigint, key1 bigint, key2 bigint, sketch binary"
         ),
         "shingle-sets",
     )
     same = ["n_shingles", "key1", "key2"]
+    first = F.min(F.struct("id", "row", "sketch")).alias("first")
     classes = stored(
-        described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("signature").alias("signature")),
-        "shingle-classes",
+        described.where("n_shingles > 0").groupBy(*same).agg(first).select(*same, "first.*"), "shingle-classes"
     )
-    pairs, crowds = candidate_pairs(classes.select("id", "n_shingles", "signature"))
+    pairs, crowds = candidate_pairs(classes.select("id", "n_shingles", "sketch"))
     pairs, crowds = stored(pairs, "candidates"), stored(crowds, "crowds")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(crowds.select("id")).distinct()
-    wanted = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    named = [wanted.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"]
-    links = pairs.join(named[0], "a").join(named[1], "b").mapInArrow(_confirm(shingle_words), "a bigint, b bigint")
-    groups = connected_components(links.union(crowd_links(crowds, wanted, shingle_words)))
-    classes = classes.drop("signature").join(groups, "id", "left").select(
+    wanted = classes.select("id", "row").join(wanted, "id", "left_semi")
+    wanted = stored(described.select("row", "text").join(wanted, "row").select("id", "text"), "candidate-texts")
+    groups = connected_components(_confirmed_links(pairs, crowds, classes, wanted, shingle_words))
+    classes = classes.select("id", *same).join(groups, "id", "left").select(
         *same, F.coalesce("component_id", "id").alias("component_id")
     )
-    found = described.drop("signature").join(classes, same, "left")
+    found = described.select("id", *same).join(classes, same, "left")
     component = F.coalesce("component_id", "id")
     return found.select(
         F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
