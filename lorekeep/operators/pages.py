@@ -17,6 +17,7 @@ from lorekeep.operators.related import related_records
 from lorekeep.operators.search import search_filter
 from lorekeep.operators.summary import top_classified
 from lorekeep.schema import CATALOG_ORDER
+from lorekeep.sources.shelves import payload_ids
 
 _CARD_SOURCE = ["id", "title", "summary", "level", "date", "category_name", "tags", *CATALOG_ORDER]
 
@@ -86,3 +87,24 @@ def record_detail_page(
         "is_bookmarked",
         F.coalesce("related_ids", F.array().cast("array<string>")).alias("related_ids"),
     )
+
+
+def shelf_pages(snapshots: DataFrame, records: DataFrame) -> DataFrame:
+    """Every user's bookmarks page from the stored lists: ``user_id, bookmarks, cards``.
+
+    ``bookmarks`` counts the list's distinct ids, those of no record included; ``cards`` holds
+    the records that exist, in catalog order.  A list that can't be read is empty.  Order
+    is made within each page, so no ranking of all pages is needed.
+    """
+    lists = snapshots.select("user_id", F.coalesce(payload_ids("payload"), F.array().cast("array<string>")).alias("ids"))
+    card = F.struct(
+        "id", escape_html("title").alias("title_html"), escape_html("summary").alias("summary_html"),
+        "level", "date", "category_name", hashtags("tags").alias("hashtags"),
+    )
+    cards = records.select("id", F.struct(*CATALOG_ORDER, "id", card.alias("card")).alias("placed"))
+    marks = lists.select("user_id", F.explode("ids").alias("id"))
+    pages = marks.join(cards, "id").groupBy("user_id").agg(F.array_sort(F.collect_list("placed"))["card"].alias("cards"))
+    none = F.array().cast(pages.schema["cards"].dataType)
+    return lists.select("user_id", F.size("ids").cast("bigint").alias("bookmarks")).join(pages, "user_id", "left").select(
+        "user_id", "bookmarks", F.coalesce("cards", none).alias("cards")
+    )

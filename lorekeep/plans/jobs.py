@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.operators import bookmarks, columns, layout, summary, timeline
+from lorekeep.operators import bookmarks, columns, layout, pages, recommend, summary, timeline
 from lorekeep.schema import CATALOG_ORDER, RECORDS
 from lorekeep.session import run_dir
 from lorekeep.sources import catalog_files, shelves
@@ -72,15 +72,20 @@ def enrich_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_catalog_files_to(files: DataFrame, out: str) -> DataFrame:
-    """Validate and flatten raw catalog files into ``out``; return the records table.
+    """Validate and flatten raw catalog files into ``out``; return the records table."""
+    return ingest_parsed_to(catalog_files.parse_files(files), out)
+
+
+def ingest_parsed_to(parsed: DataFrame, out: str) -> DataFrame:
+    """``ingest_catalog_files_to`` over parsed files.
 
     The JSON is parsed once into a staged table, and every output is derived
     from it: ``records`` (accepted), ``categories`` (every category found, empty
     ones included), and ``quarantine/files`` and ``quarantine/records``.
     """
-    spark = files.sparkSession
+    spark = parsed.sparkSession
     staged_path = os.path.join(out, "staged")
-    catalog_files.parse_files(files).drop("content").write.mode("overwrite").parquet(staged_path)
+    parsed.drop("content").write.mode("overwrite").parquet(staged_path)
     parsed = spark.read.parquet(staged_path)
     flat = catalog_files.records_of(parsed)
     catalog_files.invalid_of(parsed).write.mode("overwrite").parquet(
@@ -176,3 +181,32 @@ def publish_catalog_views(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "star_toggles"),
         run_dir(spark, "publish_catalog_views"),
     )
+
+
+def publish_bookmark_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every user's bookmarks page, made from the stored lists alone."""
+    path = os.path.join(run_dir(spark, "publish_bookmark_pages"), "pages")
+    snapshots, records = (read_table(spark, folder, name) for name in ("shelf_snapshots", "lore_records"))
+    pages.shelf_pages(snapshots, records).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def recommend_records_to(toggles: DataFrame, records: DataFrame, out: str) -> DataFrame:
+    """Suggest ten records to every user with a bookmark; store the trained model under ``out``."""
+    spark = toggles.sparkSession
+    marks = bookmarks.apply_toggles(toggles).select("user_id", "record_id")
+    marks = marks.join(records.select(F.col("id").alias("record_id")), "record_id", "left_semi")
+    marks_path = os.path.join(out, "marks")
+    marks.write.parquet(marks_path)
+    numbered, users, items = recommend.number_marks(spark.read.parquet(marks_path))
+    if numbered.isEmpty():
+        return spark.createDataFrame([], "user_id bigint, rank bigint, record_id string, score double")
+    model = recommend.fit_bookmarks(numbered)
+    model.save(os.path.join(out, "model"))
+    found = recommend.suggest(model, numbered).join(users, "user").join(items, "item")
+    return found.select("user_id", "rank", "record_id", "score")
+
+
+def recommend_records(spark: SparkSession, folder: str) -> DataFrame:
+    toggles, records = (read_table(spark, folder, name) for name in ("star_toggles", "lore_records"))
+    return recommend_records_to(toggles, records, run_dir(spark, "recommend_records"))

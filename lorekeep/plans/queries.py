@@ -19,6 +19,7 @@ from lorekeep.operators import (
     pages,
     related,
     search,
+    search_success as successes,
     summary,
     timeline as timeline_ops,
 )
@@ -331,3 +332,8 @@ def invalid_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_record_ids(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_files.duplicate_record_ids(read_table(spark, folder, "catalog_files"))
+
+
+def search_success(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the records that each logged search found its user then bookmarked."""
+    return successes.search_success(read_table(spark, folder, "search_log"), _toggles(spark, folder), _records(spark, folder))

@@ -209,10 +209,10 @@ def test_catalog_json_files(spark, scratch):
         fh.write('{"categories": [{"id": "x", ')
     with open(os.path.join(folder, "object.json"), "w", encoding="utf-8") as fh:
         fh.write('{"categories": {"id": "x"}}')
-    parsed = catalog_json.read_catalog_json(spark, folder)
+    parsed = catalog_files.parse_documents(catalog_json.read_folder(spark, folder))
     flat = catalog_files.records_of(parsed).collect()
     assert [r.id for r in sorted(flat, key=lambda r: (r.category_index, r.record_index))] == CATALOG_ORDER_IDS
-    bad = sorted(os.path.basename(r.path) for r in catalog_json.invalid_json_files(spark, folder).collect())
+    bad = sorted(r.file_id for r in catalog_files.invalid_of(parsed).collect())
     assert bad == ["broken.json", "object.json"]
     cats = catalog_files.categories_of(parsed).collect()
     assert sorted((c.category_id, c.n_records) for c in cats) == [

@@ -14,7 +14,7 @@ from lorekeep.streaming import jobs as stream_jobs
 
 def test_complete_json_values(spark):
     good = ['{"a":1,"a":2}', "[1, 2]", ' "x" ', "null", "3", '{"a":{"b":[]}}']
-    bad = ["", " ", "[1", '{"a":1', "[] x", "1,2", '{"categories":[]},0] junk', '"a":1', "]["]
+    bad = ["", " ", "[1", '{"a":1', "[] x", "1,2", '{"categories":[]},0] junk', '"a":1', "][", "['a','b']", '["a\tb"]', "{'a':1}"]
     rows = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string")
     found = {r.t for r in rows.where(is_json(F.col("t"))).collect()}
     assert found == set(good)
