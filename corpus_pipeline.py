@@ -30,7 +30,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Drop the documents that the quality network rejects."""
     share_library(spark)
     network = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return with_quality(docs, network, "quality_score").where(F.col("quality_score") >= LEAST_SCORE).drop("quality_score")
+    score = "quality_score"
+    while score in docs.columns:
+        score += "_"
+    return with_quality(docs, network, score).where(F.col(score) >= LEAST_SCORE).drop(score)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
