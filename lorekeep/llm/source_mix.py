@@ -87,7 +87,7 @@ def mix_sources(
 
     buckets = stored(slim.groupBy("source", "bucket").agg(F.sum("size").alias("n")), "mix-buckets")
     targets = source_targets(buckets.groupBy("source").agg(F.sum("n").alias("source_size")), weights, cap)
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size") + 1e-9), F.lit(0))
     budget = F.greatest(F.lit(0.0), F.col("target") - whole * F.col("source_size"))
     sources = stored(targets.withColumns({"whole": whole, "budget": budget}), "mix-targets")
 
