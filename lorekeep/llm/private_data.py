@@ -9,6 +9,8 @@ written in Spark SQL functions; positions are in code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ FORMS = {
 }
 # A text without this sign or any digit holds no match, which is cheaper to see.
 NEEDED = {"email": "@", "phone": "+"}
-IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]*[0-9])[^\x20\x09-\x0D]{5,64}+(?![^\x20\x09-\x0D])"
+IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]*[0-9])[^\x20\x09-\x0D]{5,}+(?![^\x20\x09-\x0D])"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 PATTERN_WORDS = 2
@@ -38,6 +40,15 @@ LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
 
 
+# Positions in a text are summed within runs of so many matches.
+RUN = 256
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once, however often it is used there."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -70,17 +81,27 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
+    # From one match's start to the next one's.
+    steps = F.zip_with(between, F.concat(F.array(F.lit(0)), F.transform(found, F.length)), lambda a, b: a + b)
 
     def total(sizes: Column) -> Column:
         return F.aggregate(sizes, F.lit(0), lambda a, b: a + b)
 
-    def span(value: Column, i: Column) -> Column:
-        start = total(F.slice(between, 1, i + 1)) + total(F.transform(F.slice(found, 1, i), F.length))
-        return F.struct(
-            F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")
-        )
+    def with_runs(s: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(s["steps"]) / RUN)), lambda k: total(F.slice(s["steps"], (k * RUN + 1).cast("int"), RUN)))
+        return F.struct(s["found"].alias("found"), s["steps"].alias("steps"), runs.alias("runs"))
+
+    def spans(s: Column) -> Column:
+        def span(value: Column, i: Column) -> Column:
+            run = F.floor(i / RUN).cast("int")
+            start = total(F.slice(s["runs"], F.lit(1), run)) + total(F.slice(s["steps"], run * RUN + 1, i % RUN + 1))
+            return F.struct(
+                F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")
+            )
 
-    return F.transform(found, span)
+        return F.transform(s["found"], span)
+
+    return _let(_let(F.struct(found.alias("found"), steps.alias("steps")), with_runs), spans)
 
 
 def base_spans(text: Column) -> Column:
@@ -175,20 +196,17 @@ def listed(spans: Column) -> Column:
 
 def redact(found: DataFrame) -> DataFrame:
     """The documents with each span replaced by its kind in brackets, such as ``[EMAIL]``."""
-    # From the last span to the first, so that earlier positions hold; an overlapping span ends
-    # where the one behind it starts.
-    backwards = F.reverse(F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))))
-
-    def cut(state: Column, span: Column) -> Column:
-        end = F.least(span["end"], state["edge"])
-        text = F.concat(
-            F.substring(state["text"], F.lit(1), span["start"]),
-            F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")),
-            F.substring(state["text"], end + 1, F.length(state["text"])),
-        )
-        return F.struct(text.alias("text"), span["start"].alias("edge"))
-
-    whole = F.struct(F.col("doc.text").alias("text"), F.lit((1 << 31) - 1).alias("edge"))
-    return found.select(F.col("doc").withField("text", F.aggregate(backwards, whole, cut)["text"]).alias("doc")).select(
-        "doc.*"
-    )
+    text = F.col("doc.text")
+
+    def pieces(spans: Column) -> Column:
+        def piece(span: Column, i: Column) -> Column:
+            # An overlapping span ends where the next one starts.
+            following = F.coalesce(F.get(spans, i + 1)["start"], F.length(text))
+            end = F.least(span["end"], following)
+            return F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"), F.substring(text, end + 1, following - end))
+
+        return F.concat(F.substring(text, F.lit(1), spans[0]["start"]), F.array_join(F.transform(spans, piece), ""))
+
+    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    clean = F.when(F.size("spans") > 0, _let(in_order, pieces)).otherwise(text)
+    return found.select(F.col("doc").withField("text", clean).alias("doc")).select("doc.*")

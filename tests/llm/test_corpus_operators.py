@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import one_of_each
+from corpus_pipeline import good_quality, one_of_each
 from lorekeep.llm.components import connected_components
 from lorekeep.llm.licences import scan_licences
 from lorekeep.llm.near_duplicates import near_duplicates
@@ -244,3 +245,50 @@ def test_licences_of_files_and_folders(spark):
 def test_checksums_are_of_little_endian_ids(docs, texts):
     pieces = pack_documents(docs.where("doc_id = 0"), vocabulary()).select(F.crc32("ids").alias("crc")).collect()
     assert [p.crc for p in pieces] == [zlib.crc32(ids_of(texts[0]).tobytes())]
+
+
+def test_fixed_forms_match_plain_expressions(spark):
+    """Made-up texts of digits and marks that come close to addresses, cards and phone numbers."""
+    r = random.Random(12)
+    texts = ["".join(r.choice(["1", "4", "0", "25", "7", " ", "-", ".", "+", "(", ")", "@", "a", "Z", "é😀", "x.", "4111111111111111"]) for _ in range(r.randint(0, 90))) for _ in range(1500)]
+
+    def luhn(digits):
+        return sum(int(d) if k % 2 == 0 else (int(d) * 2 - 9 if int(d) > 4 else int(d) * 2) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    forms = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda v, d: 13 <= len(d) <= 19 and luhn(d)),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 9 <= len(d) <= 15),
+    ]
+    found = find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    n = 0
+    for row in found.select("doc.doc_id", "base").collect():
+        want = [
+            (kind, m.start(), m.end()) for kind, form, fits in forms for m in re.finditer(form, texts[row.doc_id])
+            if fits(m.group(), re.sub("[^0-9]", "", m.group()))
+        ]
+        assert [(s.kind, s.start, s.end) for s in row.base] == want
+        n += len(want)
+    assert n > 500
+
+
+def test_a_text_of_numbers_takes_linear_time(spark):
+    text = "call me at " + " ".join(str(10_000 + i) for i in range(20_000)) + " or +49 170 1234567 or key-" + "7" * 90
+    start = time.time()
+    found = find_private_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string"))
+    assert redact(found).first().text.endswith("or [PHONE] or key-" + "7" * 90)
+    assert time.time() - start < 60
+
+
+def test_a_source_without_words_is_mixed_too(spark):
+    rows = [(1, None, "a"), (2, "", "a"), (3, "one two three", "b"), (4, "four", None)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {row.doc.doc_id: (row.source_size, row.target, row.taken) for row in mixed if row.doc.source == "a"} == {1: (0, 0, 0), 2: (0, 0, 0)}
+    assert sum(row.taken for row in mixed) == 4
+
+
+def test_quality_stage_keeps_a_column_of_its_own_name(spark, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "some words here", "mine")], "doc_id bigint, text string, quality_score string")
+    assert good_quality(spark, docs, str(tmp_path)).columns == docs.columns
