@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by sorted projection passes.
 
 In every pass vectors are sorted by a string of random hash bits (on which side of random
-planes they lie) and compared with a bounded number of neighbours. The linked pairs of all
+planes through their label's mean they lie) and compared with a bounded number of neighbours. The linked pairs of all
 passes are united into components, and links are then counted within these.
 """
 
@@ -23,6 +23,8 @@ LEAST_COSINE = 0.93
 NEIGHBOURS = 32
 BITS = 48
 MISSED = 0.002
+# A label whose vectors' cosines average more than this is parted as if it were this.
+LEAST_APART = 0.85
 BLOCK = 1024
 
 
@@ -36,18 +38,53 @@ def passes_needed(rows: int, least_cosine: float, neighbours: int = NEIGHBOURS,
     return max(4, math.ceil(math.log(missed) / math.log(1 - met)))
 
 
-def _project(passes: int, seed: int):
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each batch's unit vectors by label."""
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy() for name in ("grp", "size")], axis=1)
+        for key in np.unique(keys, axis=0):
+            own = unit_rows(matrix(batch.column("vector").filter(pa.array((keys == key).all(axis=1)))))
+            columns = [pa.array([int(key[0])]), pa.array([int(key[1])], pa.int32()), pa.array([len(own)]), pa.array([own.sum(axis=0).tolist()])]
+            yield pa.RecordBatch.from_arrays(columns, ["grp", "size", "n", "sums"])
+
+
+def label_means(vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """For each label of ``vectors(grp, size, vector)`` its mean direction and the passes it needs.
+
+    Planes through the origin don't part vectors that share a direction, so they are put
+    through the mean. Seen from there, two vectors just similar enough lie further apart.
+    """
+    sums = vectors.select("grp", "size", "vector").mapInArrow(_sums, "grp bigint, size int, n bigint, sums array<double>")
+    places = sums.select("grp", "size", "n", F.posexplode("sums").alias("place", "x")).groupBy("grp", "size", "place")
+    places = places.agg(F.sum("n").alias("n"), F.sum("x").alias("x"))
+    means = places.groupBy("grp", "size").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("place", "x")))["x"].alias("sums"))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                mean = np.array(row["sums"]) / row["n"]
+                shared = min(float(mean @ mean), LEAST_APART)
+                passes = passes_needed(row["n"], (least_cosine - shared) / (1 - shared))
+                columns = [pa.array([row["grp"]]), pa.array([row["size"]], pa.int32()), pa.array([mean.tolist()]), pa.array([passes], pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["grp", "size", "mean", "passes"])
+
+    return means.mapInArrow(finish, "grp bigint, size int, mean array<double>, passes int")
+
+
+def _project(seed: int):
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch.column("size").to_numpy()
             for size in np.unique(sizes):
                 rows = batch.filter(pa.array(sizes == size))
-                values = unit_rows(matrix(rows.column("vector")))
-                for k in range(passes):
+                values = unit_rows(matrix(rows.column("vector"))) - matrix(rows.column("mean"))
+                passes, rows = rows.column("passes").to_numpy(), rows.drop_columns(["mean", "passes"])
+                for k in range(int(passes.max())):
                     planes = np.random.default_rng([seed, k, int(size)]).standard_normal((int(size), BITS))
-                    code = ((values @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))).astype(np.int64)
+                    now = passes > k
+                    code = ((values[now] @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(code), k, np.int32)), pa.array(code), *rows.columns],
+                        [pa.array(np.full(len(code), k, np.int32)), pa.array(code), *rows.filter(pa.array(now)).columns],
                         ["pass", "code", *rows.schema.names],
                     )
 
@@ -117,11 +154,11 @@ def near_vectors(
         ),
         "vector-classes",
     )
-    passes = passes_needed(classes.count(), least_cosine)
     kind = dict(classes.dtypes)["vector"]
     slim = classes.select("id", "grp", "size", "vector")
     schema = f"pass int, code bigint, id bigint, grp bigint, size int, vector {kind}"
-    codes = slim.mapInArrow(_project(passes, seed), schema)
+    means = stored(label_means(slim, least_cosine), "vector-means")
+    codes = slim.join(means, ["grp", "size"]).select(*slim.columns, "mean", "passes").mapInArrow(_project(seed), schema)
     order = ["pass", "grp", "size", "code", "id"]
     ordered = codes.repartitionByRange(*order).sortWithinPartitions(*order)
     links = ordered.mapInArrow(_compare_neighbours(least_cosine, NEIGHBOURS), "a bigint, b bigint")
