@@ -3,11 +3,13 @@
 A pseudo-random rotation (random signs and a Hadamard transform, three times) turns each unit
 vector, and the signed axis nearest to it is its bucket. Several rotations give several
 tables. A query looks into the buckets of its nearest axes in each table, and all vectors
-found there are ranked by their exact inner product.
+found there are ranked by their exact inner product. As long vectors have large inner products
+in any direction, vectors are indexed by ranges of similar length, and every range is searched.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,9 @@ TABLES = 8
 PROBES = 16
 NEAREST = 20
 BLOCK = 2048
+# Vectors of one range differ by this factor in length; a range of few vectors is ranked whole.
+RANGE = 1.25
+FEW = 4096
 
 
 def signed_axes(units: np.ndarray, table: int, seed: int = 7) -> np.ndarray:
@@ -58,10 +63,9 @@ def _bucket_rows(tables: int, probes: int):
                     [
                         pa.array(np.full(len(rows), table, np.int32)),
                         pa.array(nearest.ravel().astype(np.int32)),
-                        batch.column("id").take(rows),
-                        batch.column("vector").take(rows),
+                        *(column.take(rows) for column in batch.columns),
                     ],
-                    ["tbl", "bucket", "id", "vector"],
+                    ["tbl", "bucket", *batch.schema.names],
                 )
 
     return buckets
@@ -91,6 +95,14 @@ def _rank_block(nearest: int):
     return rank
 
 
+def _length_range(vector: Column) -> Column:
+    """The number of the range that a vector's length falls into; length 1 is in the middle of range 0."""
+    vector = F.transform(vector, lambda x: F.abs(x.cast("double")))
+    largest = F.array_max(vector)
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest))
+    return F.round((F.log(largest) + F.log(squares) / 2) / math.log(RANGE)).cast("int")
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -103,24 +115,41 @@ def nearest_vectors(
     """The ``nearest`` rows to each query row by inner product: ``(query_id, rank, vec_id, score)``.
 
     Every row is indexed, the queries too; a row is no neighbour of its own id. Vectors that
-    are null, zero or not finite take no part, and all others must have one length. Candidates
-    share a direction with the query, so the search suits vectors of similar lengths. Ties go
-    to the smaller id. Large buckets are dealt into blocks, and each query visits all of
+    are null, zero or not finite take no part, and all others must have one number
+    of components. Ties go to the smaller id. Large buckets are dealt into blocks, and each query visits all of
     them. An empty table gives no rows.
     """
     rows = with_vector(vectors.withColumn("is_query", is_query), vector_column).where(is_usable(F.col("vector")))
     rows = rows.select(F.col(id_column).cast("bigint").alias("id"), "is_query", "vector")
-    schema = f"tbl int, bucket int, id bigint, vector {dict(rows.dtypes)['vector']}"
-    index = stored(rows.select("id", "vector").mapInArrow(_bucket_rows(tables, 1), schema), "vector-index")
-    asked = stored(rows.where("is_query").select("id", "vector").mapInArrow(_bucket_rows(tables, probes), schema), "queries")
+    rows = stored(rows.withColumn("rng", _length_range(F.col("vector"))), "vectors")
+    kind = dict(rows.dtypes)["vector"]
+    # One number per range: lengths of doubles have a few thousand at most.
+    sizes = {row.rng: row["count"] for row in rows.groupBy("rng").count().collect()}
+    large, small = ([r for r, n in sizes.items() if (n > FEW) == more] for more in (True, False))
+
+    def whole(table: DataFrame) -> DataFrame:
+        return table.select(F.lit(0).alias("tbl"), F.lit(0).alias("bucket"), "rng", "id", "vector")
+
+    def ranges(numbers: list[int]) -> Column:
+        return F.explode(F.array(*map(F.lit, numbers)).cast("array<int>")).alias("rng")
+
+    schema = f"tbl int, bucket int, rng int, id bigint, vector {kind}"
+    hashed = rows.where(F.col("rng").isin(large)).select("rng", "id", "vector").mapInArrow(_bucket_rows(tables, 1), schema)
+    index = stored(hashed.union(whole(rows.where(F.col("rng").isin(small)))), "vector-index")
+    queries = rows.where("is_query").select("id", "vector")
+    probed = queries.mapInArrow(_bucket_rows(tables, probes), f"tbl int, bucket int, id bigint, vector {kind}")
+    probed = probed.select("tbl", "bucket", ranges(large), "id", "vector")
+    asked = stored(probed.union(whole(queries.select(ranges(small), "id", "vector"))), "queries")
+
+    place = ["rng", "tbl", "bucket"]
 
     def blocks(table: DataFrame, name: str) -> DataFrame:
         n = F.ceil(F.count("*") / BLOCK).cast("int")
-        return table.groupBy("tbl", "bucket").agg(n.alias(name))
+        return table.groupBy(*place).agg(n.alias(name))
 
-    # One row per bucket of each table, so never more than tables x signed axes.
-    grid = F.broadcast(stored(blocks(index, "n_rows").join(blocks(asked, "n_asked"), ["tbl", "bucket"]), "buckets"))
-    keys = ["tbl", "bucket", "i", "j"]
+    # One row per bucket of each range and table, so never more than ranges x tables x signed axes.
+    grid = F.broadcast(stored(blocks(index, "n_rows").join(blocks(asked, "n_asked"), place), "buckets"))
+    keys = [*place, "i", "j"]
 
     def every(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
@@ -128,8 +157,8 @@ def nearest_vectors(
     def own(n: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
 
-    index = index.join(grid, ["tbl", "bucket"]).withColumn("i", own("n_rows")).withColumn("j", every("n_asked"))
-    asked = asked.join(grid, ["tbl", "bucket"]).withColumn("j", own("n_asked")).withColumn("i", every("n_rows"))
+    index = index.join(grid, place).withColumn("i", own("n_rows")).withColumn("j", every("n_asked"))
+    asked = asked.join(grid, place).withColumn("j", own("n_asked")).withColumn("i", every("n_rows"))
     found = (
         asked.select(*keys, "id", "vector")
         .groupBy(*keys)

@@ -60,3 +60,32 @@ def test_nearest_vectors_find_most_and_score_exactly(spark, rows):
         hits, total = hits + len({r.vec_id for r in own} & set(best)), total + 10
     assert hits >= 0.9 * total
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_links_among_vectors_that_share_a_direction(spark):
+    """Made-up vectors whose unrelated pairs have a cosine of 0.8; planted pairs are a little closer than asked."""
+    r = np.random.default_rng(8)
+    shared = np.eye(1, 65, 64)[0] * 2
+    apart = np.concatenate([r.standard_normal((6000, 64)) / 8, np.zeros((6000, 1))], axis=1)
+    near = apart[:400] + 0.55 * np.concatenate([r.standard_normal((400, 64)) / 8, np.zeros((400, 1))], axis=1)
+    values = (np.concatenate([apart, near]) + shared).tolist()
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(values)], "vec_id bigint, embedding array<float>, label int")
+    _, unit = units([(i, v, 1) for i, v in enumerate(values)])
+    planted = [i for i in range(400) if unit[i] @ unit[6000 + i] >= 0.93]
+    found = {row.id: row.n_links for row in near_vectors(table).collect()}
+    assert len(planted) > 300 and sum(found[i] > 0 for i in planted) >= 0.95 * len(planted)
+
+
+def test_neighbours_of_mixed_lengths_and_in_small_tables(spark, monkeypatch):
+    monkeypatch.setattr("lorekeep.llm.nearest_vectors.FEW", 300)
+    r = np.random.default_rng(5)
+    values = r.standard_normal((4000, 32)) * np.where(np.arange(4000) % 10 == 3, 5, 1)[:, None]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 100 == 0).groupBy("query_id").agg(F.collect_list("vec_id").alias("ids")).collect()
+    hits = 0
+    for query in found:
+        best = [i for i in np.argsort(-(values @ values[query.query_id])).tolist() if i != query.query_id]
+        hits += len(set(query.ids) & set(best[:20]))
+    assert len(found) == 40 and hits >= 0.9 * 20 * 40
+    few = nearest_vectors(table.where("vec_id < 25"), F.lit(True)).groupBy("query_id").count().collect()
+    assert [row["count"] for row in few] == [20] * 25
