@@ -26,7 +26,7 @@ from lorekeep.operators.ranking import with_global_rank
 MOST_WORDS = 5
 LEAST_COUNT = 100
 # Text bytes of a shard, and words of the corpus per part of the key space.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 6 << 20
 PART_WORDS = 2_000_000
 
 _IS_BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\x0b\x0c\r"])
@@ -157,7 +157,9 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least_count:
     frequent = stored(with_global_rank(words.where(F.col("n") >= least_count), ["lang", "word"], "id"), "frequent-words")
     known = shards.where("word is not null").join(frequent, ["lang", "word"]).groupBy("shard")
     known = known.agg(F.collect_list(F.struct("place", F.col("id").cast("bigint").alias("id"))).alias("known"))
-    tokens = shards.where("tokens is not null").select("shard", "tokens").join(known, "shard", "left")
+    # Shards are small for the work they make, so they are spread over as many tasks as the session asks for.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = shards.where("tokens is not null").select("shard", "tokens").repartition(tasks, "shard").join(known, "shard", "left")
     coded = stored(tokens.select("shard", "tokens", "known").mapInArrow(_with_ids, "shard bigint, ids binary"), "phrase-ids")
 
     part_bits = max(0, int((words.agg(F.sum("n")).first()[0] or 0) // PART_WORDS).bit_length())
@@ -169,7 +171,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least_count:
             bits = reduce(DataFrame.union, levels).groupBy("shard").agg(F.collect_list(F.struct("level", "part", "bits")).alias("alive"))
             rows = coded.join(bits, "shard")
         filters = rows.select("shard", "ids", "alive").mapInArrow(_filters(length, part_bits), "part int, shard bigint, n bigint, filter binary")
-        found = filters.groupBy("part").applyInArrow(
+        found = filters.repartition(tasks, "part").groupBy("part").applyInArrow(
             _merge(length, part_bits, least_count), "shard bigint, level int, part int, bits binary, ids array<bigint>, n bigint"
         )
         found = stored(found, "phrase-level")

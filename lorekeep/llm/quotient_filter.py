@@ -22,7 +22,7 @@ _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 class Counters(NamedTuple):
     """Counters in order of their permuted keys; ``lanes[0]`` is the permuted one."""
 
-    lanes: tuple[np.ndarray, np.ndarray, np.ndarray]
+    lanes: tuple[np.ndarray, ...]
     counts: np.ndarray
 
 
@@ -34,21 +34,21 @@ def _unmix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(30)) ^ (values >> np.uint64(60))
 
 
-def permuted(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pack and permute n-grams given as one array per place."""
-    lanes = [np.zeros(len(ids[0]), np.uint64) for _ in range(3)]
+def permuted(ids: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Pack and permute n-grams given as one array per place; two places make a lane."""
+    lanes = [np.zeros(len(ids[0]), np.uint64) for _ in ids[::2]]
     for k, own in enumerate(ids):
         lanes[k // 2] |= own.astype(np.uint64) << np.uint64(0 if k % 2 else 32)
-    if len(ids) > 2:
-        lanes[0] ^= mix(lanes[1] ^ _SALTS[0]) ^ mix(lanes[2] ^ _SALTS[1])
-    return mix(lanes[0]), lanes[1], lanes[2]
+    for lane, salt in zip(lanes[1:], _SALTS, strict=False):
+        lanes[0] ^= mix(lane ^ salt)
+    return mix(lanes[0]), *lanes[1:]
 
 
-def unpermuted(lanes: tuple[np.ndarray, np.ndarray, np.ndarray], length: int) -> np.ndarray:
+def unpermuted(lanes: tuple[np.ndarray, ...], length: int) -> np.ndarray:
     """The word ids of permuted n-grams, one row each."""
     first = _unmix(lanes[0])
-    if length > 2:
-        first ^= mix(lanes[1] ^ _SALTS[0]) ^ mix(lanes[2] ^ _SALTS[1])
+    for lane, salt in zip(lanes[1:], _SALTS, strict=False):
+        first ^= mix(lane ^ salt)
     lanes = (first, *lanes[1:])
     low = np.uint64(0xFFFFFFFF)
     return np.stack([(lanes[k // 2] & low) if k % 2 else (lanes[k // 2] >> np.uint64(32)) for k in range(length)], axis=1)
@@ -131,10 +131,10 @@ def from_filter(data: bytes, n: int, part: int, part_bits: int, length: int) ->
     if part_bits:
         first |= np.uint64(part) << np.uint64(64 - part_bits)
     others = rows[:, own_bytes:]
-    return Counters((first, lane(others[:, :8], False), lane(others[:, 8:], False)), counts)
+    return Counters((first, *(lane(others[:, k : k + 8], False) for k in range(0, other_bytes, 8))), counts)
 
 
 def merged(filters: list[Counters]) -> tuple[Counters, np.ndarray]:
     """Merge sorted filters of one part; also returns which counter each given one went to, one after another."""
-    lanes = tuple(np.concatenate([f.lanes[k] for f in filters]) for k in range(3))
+    lanes = tuple(map(np.concatenate, zip(*(f.lanes for f in filters), strict=True)))
     return counted(lanes, np.concatenate([f.counts for f in filters]))
