@@ -3,13 +3,15 @@
 Texts become shards of word ids. Phrases are counted level by level, from two words up: each
 shard writes its counters as quotient filters, one per part of the key space, and the filters
 of a part are merged. A longer phrase can only be frequent if its beginning and its end are,
-so what comes back to a shard, one bit per counter, tells where to look on the next level.
+so with what comes back, one bit per counter, a shard drops all text but that of frequent phrases.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +20,21 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lorekeep.llm.quotient_filter import counted, from_filter, merged, part_edges, permuted, to_filter, unpermuted
+from lorekeep.llm.quotient_filter import Counters, counted, from_filter, merged, part_edges, permuted, to_filter, unpermuted
 from lorekeep.llm.staging import stored
-from lorekeep.llm.words import split_words, text_slices
-from lorekeep.operators.ranking import with_global_rank
+from lorekeep.llm.words import split_words, spread, text_slices
 
 MOST_WORDS = 5
 LEAST_COUNT = 100
 # Text bytes of a shard, and words of the corpus per part of the key space.
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 8 << 20
 PART_WORDS = 2_000_000
+# Places of frequent words that a task holds before it hands them back by shard.
+HELD_PLACES = 4_000_000
 
 _IS_BREAK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\x0b\x0c\r"])
 _IS_SEPARATOR = _IS_BREAK | np.isin(np.arange(256), [9, 32])
+_NUMBERED = "shard bigint, known binary, id bigint, lang string, word string, n bigint"
 _TOKENS = "shard bigint, place int, lang string, word string, n bigint, tokens binary"
 
 
@@ -69,56 +73,147 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _number_words(least_count: int, tasks: int):
+    """Add up the counts of each word of a language over all shards, and number the frequent ones.
+
+    Rows come in order of language and word. Gives back where shards have frequent words (pairs
+    of place and number, packed by shard), the frequent words, and each language's number of words.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, numbered, totals, waiting = TaskContext.get().partitionId(), 0, Counter(), None
+        places, held = [], 0
+        for batch in chain(batches, [None]):
+            if batch is None:
+                rows, waiting = waiting, None
+            else:
+                rows = pa.Table.from_batches([batch])
+                rows = rows if waiting is None else pa.concat_tables([waiting, rows]).combine_chunks()
+            if rows is None or not rows.num_rows:
+                continue
+            changes = [pc.not_equal(rows.column(c)[1:], rows.column(c)[:-1]).to_numpy() for c in ("lang", "word")]
+            opens = np.concatenate([[0], np.flatnonzero(changes[0] | changes[1]) + 1])
+            if batch is not None:
+                # The last word may go on in the next batch.
+                rows, waiting, opens = rows[: opens[-1]], rows[opens[-1] :], opens[:-1]
+                if not len(opens):
+                    continue
+            counts = np.add.reduceat(rows.column("n").to_numpy(), opens)
+            words = rows.select(["lang", "word"]).take(pa.array(opens))
+            for total in words.append_column("n", pa.array(counts)).group_by("lang").aggregate([("n", "sum")]).to_pylist():
+                totals[total["lang"]] += total["n_sum"]
+            frequent = counts >= least_count
+            # Every task has numbers of its own, from 1.
+            ids = np.where(frequent, (numbered + np.cumsum(frequent) - 1) * tasks + task + 1, 0)
+            numbered += int(frequent.sum())
+            row_ids = np.repeat(ids, np.diff(opens, append=rows.num_rows))
+            kept = row_ids > 0
+            places.append(np.stack([rows.column(c).to_numpy()[kept] for c in ("shard", "place")] + [row_ids[kept]], axis=1))
+            held += len(places[-1])
+            if held > HELD_PLACES:
+                yield from _by_shard(places)
+                places, held = [], 0
+            words = words.append_column("id", pa.array(ids)).append_column("n", pa.array(counts)).filter(pa.array(frequent))
+            yield from _numbered(words)
+        yield from _by_shard(places)
+        yield from _numbered(pa.table({"lang": pa.array(totals.keys(), pa.string()), "n": pa.array(totals.values(), pa.int64())}))
+
+    return number
+
+
+def _by_shard(places: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Pack rows of shard, place and number into one row a shard."""
+    if places:
+        rows = np.concatenate(places)
+        rows = rows[np.argsort(rows[:, 0], kind="stable")]
+        shards, opens = np.unique(rows[:, 0], return_index=True)
+        packed = [part.astype("<u4").tobytes() for part in np.split(rows[:, 1:], opens[1:])] if len(rows) else []
+        yield from _numbered(pa.table({"shard": pa.array(shards), "known": pa.array(packed, pa.binary())}))
+
+
+def _numbered(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of a table with all columns of ``_NUMBERED``; those it lacks are null."""
+    types = {"shard": pa.int64(), "known": pa.binary(), "id": pa.int64(), "lang": pa.string(), "word": pa.string(), "n": pa.int64()}
+    columns = {c: table.column(c) if c in table.column_names else pa.nulls(table.num_rows, t) for c, t in types.items()}
+    yield from pa.table(columns).combine_chunks().to_batches()
+
+
+def _pieces(ids: np.ndarray, alive: np.ndarray, length: int) -> np.ndarray:
+    """The texts that frequent phrases of ``length`` words cover, one after another with a 0 behind each.
+
+    ``alive`` tells where such phrases start. All longer phrases within a piece may be frequent.
+    """
+    opens = np.flatnonzero(alive & ~np.concatenate([[False], alive[:-1]]))
+    closes = np.flatnonzero(alive & ~np.concatenate([alive[1:], [False]]))
+    # A phrase by itself can't be part of a longer one.
+    longer = closes > opens
+    opens, sizes = opens[longer], (closes - opens)[longer] + length
+    pieces = np.zeros(int((sizes + 1).sum()), np.uint32)
+    ends = np.cumsum(sizes + 1)
+    pieces[spread(ends - sizes - 1, sizes)] = ids[spread(opens, sizes)]
+    return pieces
+
+
 def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace places in a shard's dictionary by word ids; words that are not frequent become 0."""
+    """Replace places in a shard's dictionary by word ids, and keep the runs of frequent words."""
     for batch in batches:
         for shard, tokens, known in zip(*(batch.column(c) for c in ("shard", "tokens", "known")), strict=True):
             tokens = np.frombuffer(tokens.as_py(), "<u4")
             ids = np.zeros(int(tokens.max(initial=0)) + 1, np.uint32)
-            if known.is_valid:
-                ids[known.values.field("place").to_numpy()] = known.values.field("id").to_numpy()
-            columns = [pa.array([shard.as_py()]), pa.array([ids[tokens].astype("<u4").tobytes()], pa.binary())]
+            for pairs in known.as_py():
+                place, number = np.frombuffer(pairs, "<u4").reshape(-1, 2).T
+                ids[place] = number
+            ids = ids[tokens]
+            columns = [pa.array([shard.as_py()]), pa.array([_pieces(ids, ids > 0, 1).astype("<u4").tobytes()], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["shard", "ids"])
 
 
-def _level_keys(ids: np.ndarray, alive: np.ndarray, length: int) -> tuple[np.ndarray, tuple]:
-    """Where a phrase of ``length`` words may be frequent, and the phrases there."""
-    at = np.flatnonzero(alive[:-1] & alive[1:])
-    return at, permuted([ids[at + k] for k in range(length)])
+def _phrases(ids: np.ndarray, length: int) -> tuple[np.ndarray, tuple[Counters, np.ndarray]]:
+    """Where phrases of ``length`` words start, and their counters."""
+    within = np.ones(max(0, len(ids) - length + 1), bool)
+    for k in range(length):
+        within &= ids[k : k + len(within)] > 0
+    at = np.flatnonzero(within)
+    return at, counted(permuted([ids[at + k] for k in range(length)]))
 
 
 def _filters(length: int, part_bits: int):
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids = np.frombuffer(batch.column("ids")[i].as_py(), "<u4")
-                alive = ids > 0
-                bits = batch.column("alive")[i].as_py() or []
-                for level in range(2, length):
-                    at, keys = _level_keys(ids, alive, level)
-                    found, place = counted(keys)
-                    edges = part_edges(found, part_bits)
-                    frequent = np.zeros(len(found.counts), bool)
-                    for row in bits:
-                        if row["level"] == level:
-                            own = slice(edges[row["part"]], edges[row["part"] + 1])
-                            frequent[own] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=own.stop - own.start)
-                    alive = np.zeros(len(ids), bool)
-                    alive[at] = frequent[place]
-                found, _ = counted(_level_keys(ids, alive, length)[1])
+            for shard, ids in zip(batch.column("shard").to_pylist(), batch.column("ids"), strict=True):
+                found = _phrases(np.frombuffer(ids.as_py(), "<u4"), length)[1][0]
                 edges = part_edges(found, part_bits).tolist()
                 parts = [p for p in range(1 << part_bits) if edges[p] < edges[p + 1]]
-                data = [
-                    to_filter(type(found)(tuple(lane[edges[p] : edges[p + 1]] for lane in found.lanes), found.counts[edges[p] : edges[p + 1]]), part_bits, length)
-                    for p in parts
-                ]
-                sizes = [edges[p + 1] - edges[p] for p in parts]
-                columns = [pa.array(parts, pa.int32()), pa.array([batch.column("shard")[i].as_py()] * len(parts), pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes, pa.int64()), pa.array(data, pa.binary())], ["part", "shard", "n", "filter"])
+                own = [slice(edges[p], edges[p + 1]) for p in parts]
+                data = [to_filter(Counters(tuple(lane[o] for lane in found.lanes), found.counts[o]), part_bits, length) for o in own]
+                columns = [pa.array(parts, pa.int32()), pa.array([shard] * len(parts), pa.int64())]
+                columns += [pa.array([o.stop - o.start for o in own], pa.int64()), pa.array(data, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "shard", "n", "filter"])
 
     return filters
 
 
+def _frequent_only(length: int, part_bits: int):
+    """Keep of each shard what its frequent phrases of ``length`` words cover."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, ids, bits in zip(batch.column("shard").to_pylist(), batch.column("ids"), batch.column("bits").to_pylist(), strict=True):
+                ids = np.frombuffer(ids.as_py(), "<u4")
+                at, (found, place) = _phrases(ids, length)
+                edges = part_edges(found, part_bits)
+                frequent = np.zeros(len(found.counts), bool)
+                for row in bits:
+                    own = slice(edges[row["part"]], edges[row["part"] + 1])
+                    frequent[own] = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=own.stop - own.start)
+                alive = np.zeros(len(ids), bool)
+                alive[at] = frequent[place]
+                columns = [pa.array([shard]), pa.array([_pieces(ids, alive, length).astype("<u4").tobytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "ids"])
+
+    return keep
+
+
 def _merge(length: int, part_bits: int, least_count: int):
     def merge(rows: pa.Table) -> pa.Table:
         part = rows.column("part")[0].as_py()
@@ -132,7 +227,6 @@ def _merge(length: int, part_bits: int, least_count: int):
         n = len(ids)
         return pa.table({
             "shard": pa.concat_arrays([rows.column("shard").combine_chunks(), pa.nulls(n, pa.int64())]),
-            "level": pa.array([length] * (len(bits) + n), pa.int32()),
             "part": pa.array([part] * (len(bits) + n), pa.int32()),
             "bits": pa.array([*bits, *[None] * n], pa.binary()),
             "ids": pa.array([*[None] * len(bits), *ids.tolist()], pa.list_(pa.int64())),
@@ -152,32 +246,31 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least_count:
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
     )
     shards = stored(texts.mapInArrow(_shards, _TOKENS), "phrase-shards")
-    words = stored(shards.where("word is not null").groupBy("lang", "word").agg(F.sum("n").alias("n")), "phrase-words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = stored(with_global_rank(words.where(F.col("n") >= least_count), ["lang", "word"], "id"), "frequent-words")
-    known = shards.where("word is not null").join(frequent, ["lang", "word"]).groupBy("shard")
-    known = known.agg(F.collect_list(F.struct("place", F.col("id").cast("bigint").alias("id"))).alias("known"))
-    # Shards are small for the work they make, so they are spread over as many tasks as the session asks for.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tokens = shards.where("tokens is not null").select("shard", "tokens").repartition(tasks, "shard").join(known, "shard", "left")
+    # Shards are small for the work they make, so they are spread over as many tasks as the session asks for.
+    ordered = shards.where("word is not null").drop("tokens").repartition(tasks, "lang", "word").sortWithinPartitions("lang", "word")
+    # The session may deal rows to more tasks than asked for, so their numbers are kept well apart.
+    numbered = stored(ordered.mapInArrow(_number_words(least_count, 4 * tasks), _NUMBERED), "numbered-words")
+    words = numbered.where("word is not null").select("id", "lang", "word", "n")
+    totals = numbered.where("id is null and shard is null").groupBy("lang").agg(F.sum("n").alias("total"))
+    known = numbered.where("shard is not null").groupBy("shard").agg(F.collect_list("known").alias("known"))
+    tokens = shards.where("tokens is not null").select("shard", "tokens").repartition(tasks, "shard").join(known, "shard")
     coded = stored(tokens.select("shard", "tokens", "known").mapInArrow(_with_ids, "shard bigint, ids binary"), "phrase-ids")
 
-    part_bits = max(0, int((words.agg(F.sum("n")).first()[0] or 0) // PART_WORDS).bit_length())
-    phrases, levels = [frequent.select(F.array("id").alias("ids"), "n")], []
+    part_bits = max(0, int((totals.agg(F.sum("total")).first()[0] or 0) // PART_WORDS).bit_length())
+    phrases = [words.select(F.array("id").alias("ids"), "n")]
     for length in range(2, most_words + 1):
-        alive = F.lit(None).cast("array<struct<level:int,part:int,bits:binary>>")
-        rows = coded.withColumn("alive", alive)
-        if levels:
-            bits = reduce(DataFrame.union, levels).groupBy("shard").agg(F.collect_list(F.struct("level", "part", "bits")).alias("alive"))
-            rows = coded.join(bits, "shard")
-        filters = rows.select("shard", "ids", "alive").mapInArrow(_filters(length, part_bits), "part int, shard bigint, n bigint, filter binary")
+        filters = coded.mapInArrow(_filters(length, part_bits), "part int, shard bigint, n bigint, filter binary")
         found = filters.repartition(tasks, "part").groupBy("part").applyInArrow(
-            _merge(length, part_bits, least_count), "shard bigint, level int, part int, bits binary, ids array<bigint>, n bigint"
+            _merge(length, part_bits, least_count), "shard bigint, part int, bits binary, ids array<bigint>, n bigint"
         )
         found = stored(found, "phrase-level")
         phrases.append(found.where("ids is not null").select("ids", "n"))
-        levels.append(found.where("shard is not null").select("shard", "level", "part", "bits"))
-    return reduce(DataFrame.union, phrases), frequent.select("id", "lang", "word"), totals
+        if length < most_words:
+            bits = found.where("shard is not null").groupBy("shard").agg(F.collect_list(F.struct("part", "bits")).alias("bits"))
+            coded = coded.join(bits, "shard").select("shard", "ids", "bits")
+            coded = stored(coded.mapInArrow(_frequent_only(length, part_bits), "shard bigint, ids binary"), "phrase-ids")
+    return reduce(DataFrame.union, phrases), words.drop("n"), totals
 
 
 def cut_score(a: Column, n: Column, l: Column, r: Column) -> Column:
