@@ -18,11 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from lorekeep.plans import jobs, queries
+from lorekeep.plans import catalog_upkeep, jobs, queries
 from lorekeep.session import DEFAULT_CONF, local_session
 from lorekeep.streaming import jobs as stream_jobs
 
-_MODULES = (queries, jobs, stream_jobs)
+_MODULES = (queries, jobs, catalog_upkeep, stream_jobs)
 
 
 def job_names() -> list[str]:
