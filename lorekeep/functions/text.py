@@ -81,10 +81,8 @@ FULL_LOWER_SQL = (
     "lower(regexp_replace(replace({c}, '\u0130', 'i\u0307'), "
     "'(\\p{L})\u03a3(\\P{L}|$)', '\\1\u03c2\\2', 'g'))"
 )
-NORMALIZE_SQL = FULL_LOWER_SQL.replace(
-    "{c}",
-    "regexp_replace({c}, '^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$', '', 'g')",
-)
+TRIM_SQL = "regexp_replace({c}, '^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$', '', 'g')"
+NORMALIZE_SQL = FULL_LOWER_SQL.replace("{c}", TRIM_SQL)
 MATCH_SQL = (
     "(coalesce(contains(" + FULL_LOWER_SQL.replace("{c}", "title") + ", {q}), false)"
     " OR coalesce(contains(" + FULL_LOWER_SQL.replace("{c}", "summary") + ", {q}), false)"

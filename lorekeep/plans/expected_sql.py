@@ -12,7 +12,7 @@ entry.
 from __future__ import annotations
 
 from lorekeep.functions.levels import LEVEL_KEY_SQL, LEVEL_NUM_SQL
-from lorekeep.functions.text import ESCAPE_SQL, HASHTAGS_SQL, MATCH_SQL, NORMALIZE_SQL
+from lorekeep.functions.text import ESCAPE_SQL, HASHTAGS_SQL, MATCH_SQL, NORMALIZE_SQL, TRIM_SQL
 from lorekeep.functions.whitespace import fill
 from lorekeep.functions.years import YEAR_SQL
 
@@ -369,6 +369,23 @@ INGEST_CATALOG_FILES_SQL = (
     "WHERE id IS NOT NULL AND id IN (SELECT id FROM flat GROUP BY id HAVING count(*) = 1)"
 )
 
+_LEVEL_COUNTS = ", ".join(f"count(*) FILTER (level_num = {n}) AS level_{n}" for n in range(1, 6))
+CATALOG_COUNTS_SQL = (
+    f"SELECT c.category_id, count(r.id) AS records, count(*) FILTER (level_num >= 4) AS classified, {_LEVEL_COUNTS} "
+    f"FROM (SELECT DISTINCT category_id FROM ({LIST_CATEGORIES_SQL})) c "
+    f"LEFT JOIN ({INGEST_CATALOG_FILES_SQL}) r ON r.category_id IS NOT DISTINCT FROM c.category_id GROUP BY c.category_id"
+)
+HARMONISE_TAGS_SQL = (
+    "WITH t AS (SELECT id, unnest(tags) AS raw, generate_subscripts(tags, 1) AS i FROM lore_records), "
+    f"f AS (SELECT id, i, {TRIM_SQL.replace('{c}', 'raw')} AS form, {NORMALIZE_SQL.replace('{c}', 'raw')} AS tag FROM t), "
+    "n AS (SELECT tag, form, count(DISTINCT id) AS n FROM f WHERE form <> '' GROUP BY ALL), "
+    "s AS (SELECT tag, first(form ORDER BY n DESC, form) AS spelling FROM n GROUP BY tag), "
+    "o AS (SELECT id, spelling, min(i) AS i FROM f JOIN s USING (tag) GROUP BY ALL), "
+    "l AS (SELECT id, list(spelling ORDER BY i) AS spelled FROM o GROUP BY id) "
+    "SELECT * EXCLUDE (spelled) REPLACE (CASE WHEN tags IS NOT NULL THEN coalesce(spelled, []::VARCHAR[]) END AS tags) "
+    "FROM lore_records r LEFT JOIN l USING (id)"
+)
+
 EXPECTED_SQL = {
     "with_level_num": WITH_LEVEL_NUM_SQL,
     "with_level_key": WITH_LEVEL_KEY_SQL,
@@ -435,4 +452,6 @@ EXPECTED_SQL = {
     "stream_bookmark_counts": BOOKMARK_COUNTS_SQL,
     "stream_toggle_states": TOGGLE_STATES_SQL,
     "ingest_catalog_stream": INGEST_CATALOG_FILES_SQL,
+    "stream_catalog_counts": CATALOG_COUNTS_SQL,
+    "harmonise_tags": HARMONISE_TAGS_SQL,
 }

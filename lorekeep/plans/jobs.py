@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorekeep.operators import bookmarks, columns, layout, pages, recommend, summary, timeline
+from lorekeep.operators import bookmarks, columns, layout, pages, recommend, summary, tags, timeline
 from lorekeep.schema import CATALOG_ORDER, RECORDS
 from lorekeep.session import run_dir
 from lorekeep.sources import catalog_files, shelves
@@ -210,3 +210,10 @@ def recommend_records_to(toggles: DataFrame, records: DataFrame, out: str) -> Da
 def recommend_records(spark: SparkSession, folder: str) -> DataFrame:
     toggles, records = (read_table(spark, folder, name) for name in ("star_toggles", "lore_records"))
     return recommend_records_to(toggles, records, run_dir(spark, "recommend_records"))
+
+
+def harmonise_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the records table with one spelling per tag."""
+    path = os.path.join(run_dir(spark, "harmonise_tags"), "records")
+    tags.harmonise_tags(read_table(spark, folder, "lore_records")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -83,7 +83,7 @@ def _newest_snapshot(spark: SparkSession, out: str, below: int | None = None) ->
     return marks.agg(F.max("upto").alias("upto")).first().upto
 
 
-def _current_rows(spark: SparkSession, out: str, keys: list[str], upto: int | None = None) -> DataFrame:
+def current_rows(spark: SparkSession, out: str, keys: list[str], upto: int | None = None) -> DataFrame:
     """Newest row per key: the newest snapshot plus the batches written after it.
 
     With ``upto`` (when compacting batch ``upto``) only older snapshots and
@@ -105,7 +105,7 @@ def _current_rows(spark: SparkSession, out: str, keys: list[str], upto: int | No
     return _latest(batches, keys)
 
 
-def _start(
+def start_keyed(
     stream: DataFrame,
     out: str,
     checkpoint: str,
@@ -118,7 +118,7 @@ def _start(
         spark = batch.sparkSession
         prepare(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
         if compact_every and keys and batch_id % compact_every == compact_every - 1:
-            snapshot = _current_rows(spark, out, keys, upto=batch_id)
+            snapshot = current_rows(spark, out, keys, upto=batch_id)
             snapshot.write.mode("overwrite").parquet(
                 os.path.join(_snapshots(out), f"upto={batch_id}")
             )
@@ -149,14 +149,14 @@ def start_bookmark_state(
     compact_every: int | None = None,
 ):
     """Start keeping the pair table under ``out`` current from a toggle stream."""
-    return _start(
+    return start_keyed(
         pair_seqs(toggles), out, checkpoint, _pair_rows, available_now, _PAIR_KEYS, compact_every
     )
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
     """``user_id, record_id, n, added_seq``: every pair ever toggled, as of now."""
-    return _current_rows(spark, out, _PAIR_KEYS)
+    return current_rows(spark, out, _PAIR_KEYS)
 
 
 def read_bookmark_state(spark: SparkSession, out: str) -> DataFrame:
@@ -190,12 +190,12 @@ def start_toggle_states(
     compact_every: int | None = None,
 ):
     """Start emitting click states; a changed pair re-emits all of its clicks."""
-    return _start(
+    return start_keyed(
         pair_seqs(toggles), out, checkpoint, _click_rows, available_now, _CLICK_KEYS, compact_every
     )
 
 
 def read_toggle_states(spark: SparkSession, out: str) -> DataFrame:
     """``user_id, seq, record_id, bookmarked`` as of the newest batch that touched each click."""
-    latest = _current_rows(spark, out, _CLICK_KEYS)
+    latest = current_rows(spark, out, _CLICK_KEYS)
     return latest.select("user_id", "seq", "record_id", "bookmarked")

@@ -53,3 +53,10 @@ def ingest_catalog_stream(spark: SparkSession, folder: str, state: str | None =
     files = catalog.read_file_stream(spark, _table_glob(folder, "catalog_files"))
     catalog.start_catalog_ingest(files, out, checkpoint).awaitTermination()
     return catalog.write_ingested_records(spark, out)
+
+
+def stream_catalog_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    out, checkpoint = _folders(spark, "stream_catalog_counts", state)
+    files = catalog.read_file_stream(spark, _table_glob(folder, "catalog_files"))
+    catalog.start_catalog_counts(files, out, checkpoint).awaitTermination()
+    return catalog.read_catalog_counts(spark, out)
