@@ -126,3 +126,18 @@ def test_search_replay_matches_brute_force(spark, recs, queries):
             if any(f is not None and needle in f.lower() for f in fields):
                 expected.add((sid, rid))
     assert got == expected
+
+
+def test_replayed_searches_join_their_finds_without_a_shuffle(spark):
+    records, _ = make_records(spark, [["x"], ["y"], []])
+    searches = [(1, 7, None, "X"), (2, 7, None, " x "), (3, 8, None, "y"), (4, 8, None, ""), (5, 9, None, None)]
+    log = spark.createDataFrame([(i, user, dt.datetime(2026, 1, 1), q) for i, user, _, q in searches], SEARCH_LOG)
+    expected = search.search_log_replay(log, records).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = search.search_log_replay(log, records, most=2)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(found.collect()) == sorted(expected) and len(expected) > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
