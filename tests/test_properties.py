@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -141,3 +142,13 @@ def test_replayed_searches_join_their_finds_without_a_shuffle(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan
+
+
+def test_the_matcher_counts_once_per_task_over_all_batches():
+    names = ["id", "title", "summary", "tags", "body"]
+    rows = [{"id": str(i), "title": "ab", "summary": None, "tags": ["b", None], "body": "c" * (i % 2)} for i in range(250)]
+    batch = pa.RecordBatch.from_pylist(rows).select(names)
+    counts = [row for found in search._match_batches(["b", "c", "x"], True)([batch, batch]) for row in found.to_pylist()]
+    assert sorted((row["q"], row["n"]) for row in counts) == [("b", 500), ("c", 250)]
+    pairs = [row for found in search._match_batches(["c"])([batch]) for row in found.to_pylist()]
+    assert [row["id"] for row in pairs] == [str(i) for i in range(1, 250, 2)]
