@@ -12,6 +12,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lorekeep.llm.words import spread
 
@@ -73,16 +74,18 @@ class Encoder:
         """
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        split = [
-            (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-            for text in texts.to_pylist()
-        ]
-        new = {word for words in split for word in words if word not in self.known}
+        plain = texts.cast(pa.large_string()).fill_null("")
+        for space in "\n\t\r":
+            plain = pc.replace_substring(plain, space, " ")
+        split = pc.split_pattern(plain, " ")
+        # Each distinct word of the slice is looked up once.
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.known]
         if new:
-            self._learn(list(new))
-        n_words = np.fromiter(map(len, split), np.int64, len(split))
-        get = self.known.__getitem__
-        slots = np.fromiter((slot for words in split for slot in map(get, words)), np.int64, int(n_words.sum()))
+            self._learn(new)
+        n_words = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         lengths = self.lengths[slots]
         ids = self.ids[spread(self.starts[slots], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(n_words)]
