@@ -70,6 +70,33 @@ def test_suggestions_are_new_and_complete(spark, scratch):
     assert recommend_records_to(toggles.where("false"), records, f"{scratch}/none").count() == 0
 
 
+def test_few_users_are_compared_with_all_items(spark, monkeypatch):
+    # Made-up bookmarks: two tastes, one user with nearly everything and one with all but three.
+    r = random.Random(3)
+    held = {u: {100 * (u % 2) + min(99, int(r.expovariate(0.04))) for _ in range(12)} for u in range(80)}
+    held |= {80: set(range(150)), 81: set(range(3, 200))}
+    marks = spark.createDataFrame([(u, f"r{i:03}") for u, items in held.items() for i in items], "user_id bigint, record_id string")
+    numbered, users, items = number_marks(marks)
+    model, asked = fit_bookmarks(numbered.cache(), rank=8), []
+    ask = type(model).recommendForUserSubset
+    monkeypatch.setattr(type(model), "recommendForUserSubset", lambda self, some, n: asked.append(some.count()) or ask(self, some, n))
+    found = defaultdict(list)
+    for row in suggest(model, numbered, guides=16, listed=60).join(users, "user").join(items, "item").collect():
+        found[row.user_id].append(row)
+    assert asked == [16]
+    everything = set().union(*held.values())
+    assert {u: len(rows) for u, rows in found.items()} == {u: min(10, len(everything - items)) for u, items in held.items() if everything - items}
+    assert not any(int(row.record_id[1:]) in held[u] for u, rows in found.items() for row in rows)
+    # Against a comparison with every item.
+    mine, theirs = ({row.id: row.features for row in table.collect()} for table in (model.userFactors, model.itemFactors))
+    pairs, hits = {(row.user, row.item) for row in numbered.collect()}, 0
+    for rows in found.values():
+        user = rows[0].user
+        score = {i: sum(a * b for a, b in zip(mine[user], f)) for i, f in theirs.items() if (user, i) not in pairs}
+        hits += len({row.item for row in rows} & set(sorted(score, key=score.get)[-10:]))
+    assert hits >= 0.9 * sum(map(len, found.values()))
+
+
 def test_withheld_bookmarks_are_suggested(spark, data_dir):
     """Of users with five bookmarks or more, one is withheld; chance would suggest it far less often."""
     folder = f"{data_dir}/sf0.01"
