@@ -18,6 +18,9 @@ from lorekeep.llm.staging import broadcast_if_small, stored
 from lorekeep.llm.tokens import vocabulary
 from lorekeep.session import share_library
 
+# Workers also hold what earlier stages left there, so packing remembers fewer words than it could.
+KEPT_WORDS = 200_000
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """The documents with ``n_chars`` as their changed texts have it."""
@@ -67,7 +70,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the corpus into training sequences; one row per piece of a document, with its ids."""
     share_library(spark)
-    return pack_documents(docs, vocabulary())
+    return pack_documents(docs, vocabulary(), kept_words=KEPT_WORDS)
 
 
 STAGES = [

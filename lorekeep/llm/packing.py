@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lorekeep.llm.tokens import binary_rows, encoder
+from lorekeep.llm.tokens import KEPT_WORDS, binary_rows, encoder
 from lorekeep.llm.words import spread, text_slices
 
 SEQUENCE_TOKENS = 2048
@@ -109,6 +109,7 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     group_docs: int = GROUP_DOCS,
     seed: int = 11,
+    kept_words: int = KEPT_WORDS,
 ) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into sequences of at most ``capacity`` tokens.
 
@@ -118,12 +119,13 @@ def pack_documents(
     and a rest. Space that first-fit decreasing leaves open is filled with cuts, so at most
     about one sequence of a group needs padding. Documents end with id 1, so a null or
     empty text is one token. Rows that repeat a ``doc_id`` are packed each; other columns
-    are ignored; an empty table gives no rows.
+    are ignored; an empty table gives no rows. Workers remember the ids of about ``kept_words``
+    words.
     """
     groups = max(1, -(-docs.count() // group_docs))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, current, held = encoder(vocabulary_text), None, []
+        coder, current, held = encoder(vocabulary_text, kept_words), None, []
 
         def close() -> pa.RecordBatch:
             doc_ids, ids, sizes = zip(*held, strict=True)

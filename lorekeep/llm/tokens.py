@@ -28,19 +28,23 @@ def vocabulary(path: str | None = None) -> str:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(vocabulary_text: str) -> Encoder:
+def encoder(vocabulary_text: str, kept_words: int = KEPT_WORDS) -> Encoder:
     """The worker's encoder for a vocabulary; it stays with its known words between tasks."""
-    return Encoder(vocabulary_text)
+    return Encoder(vocabulary_text, kept_words)
 
 
 class Encoder:
-    """Encodes texts word by word, keeping the ids of up to ``KEPT_WORDS`` words."""
+    """Encodes texts word by word, keeping the ids of about ``kept_words`` words.
 
-    def __init__(self, vocabulary_text: str):
+    A million of them take some 450 MB of a worker; fewer take less and are encoded more often.
+    """
+
+    def __init__(self, vocabulary_text: str, kept_words: int = KEPT_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary_text)
+        self.kept_words = kept_words
         self._forget()
 
     def _forget(self) -> None:
@@ -72,7 +76,7 @@ class Encoder:
 
         A null text is an empty one. ``end_id`` is appended to every text unless None.
         """
-        if len(self.known) > KEPT_WORDS:
+        if len(self.known) > self.kept_words:
             self._forget()
         plain = texts.cast(pa.large_string()).fill_null("")
         for space in "\n\t\r":

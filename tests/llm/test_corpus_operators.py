@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from lorekeep.llm.quality import fit_quality, with_quality
 from lorekeep.llm.repeated_passages import remove_repeated_passages
 from lorekeep.llm.source_mix import mix_sources, repeat_copies
 from lorekeep.llm.token_grammar import compress, decode_slice, read_token_shards, write_token_shards
-from lorekeep.llm.tokens import encoder, vocabulary
+from lorekeep.llm.tokens import Encoder, encoder, vocabulary
 
 # Columns that clash with names the operators use themselves.
 SCHEMA = "doc_id bigint, text string, source string, size string, row string, id string, signature string"
@@ -63,6 +64,15 @@ def ids_of(text):
     return np.array([*ids, 1], "<u4")
 
 
+def test_an_encoder_forgets_words_and_stays_right(texts):
+    coder, most = Encoder(vocabulary(), kept_words=200), 0
+    for text in texts.values():
+        ids, sizes = coder.encode(pa.array([text], pa.string()))
+        assert ids.tolist() == ids_of(text).tolist() and sizes.tolist() == [len(ids)]
+        most = max(most, len(coder.known) - len(set((text or "").split())))
+    assert most <= 201
+
+
 def test_token_shards_round_trip(spark, docs, empty, texts, tmp_path):
     write_token_shards(docs, vocabulary(), str(tmp_path / "shards"), shard_tokens=5000)
     start = 0
